@@ -54,7 +54,7 @@ def ipv4_prefix(c: Column | str = "ip_address") -> Column:
 def iso_date(c: Column | str) -> Column:
     """Date written `yyyy-MM-dd`; any other form gives null."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(col, F.lit(ISO_DATE)))
+    return F.when(col.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(col, ISO_DATE))
 
 
 def flexible_date(c: Column | str) -> Column:
@@ -62,7 +62,7 @@ def flexible_date(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(
         iso_date(col),
-        F.when(col.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(col, F.lit(DAY_FIRST_DATE))),
+        F.when(col.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(col, DAY_FIRST_DATE)),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -31,9 +32,12 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             df[c] = s.astype("datetime64[us]")
-        elif s.dtype == object and len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None,
-                                                          (list, np.ndarray)):
-            df[c] = s.map(lambda v: None if v is None else tuple(v))
+        elif s.dtype == object and s.notna().any():
+            first = s.dropna().iloc[0]
+            if isinstance(first, (list, np.ndarray)):
+                df[c] = s.map(lambda v: None if v is None else tuple(v))
+            elif isinstance(first, datetime.date):
+                df[c] = pd.to_datetime(s).astype("datetime64[us]")
     return df
 
 
