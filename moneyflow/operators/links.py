@@ -64,3 +64,15 @@ def shared_phones(contacts: DataFrame) -> DataFrame:
     return (account_phones(contacts).groupBy(F.col("value").alias("phone_number"))
             .agg(F.count(F.lit(1)).alias("n_accounts"), F.array_sort(F.collect_list("account_id")).alias("accounts"))
             .where(F.col("n_accounts") > 1))
+
+
+def attribute_star_edges(holders: DataFrame) -> DataFrame:
+    """(src, dst) linking every holder of a shared value to the value's smallest holder.
+
+    Connectivity equals that of all pairs, with k - 1 edges per value instead of k(k-1)/2, so jobs that only
+    need clusters never build the quadratic pair list.
+    """
+    centre = holders.groupBy("value").agg(F.min("account_id").alias("dst"), F.count(F.lit(1)).alias("k"))
+    return (holders.join(centre.where(F.col("k") >= 2), "value")
+            .where(F.col("account_id") != F.col("dst"))
+            .select(F.col("account_id").alias("src"), "dst").distinct())
