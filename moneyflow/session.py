@@ -23,6 +23,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # in local mode the driver JVM runs every task, so it needs the executors' share of memory
+        conf["spark.driver.memory"] = "12g"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
