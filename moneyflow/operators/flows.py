@@ -124,3 +124,61 @@ def counterparty_entropy(valid: DataFrame) -> DataFrame:
         F.col("n_counterparties").cast("long").alias("n_counterparties"),
         F.when(F.col("n_counterparties") <= 1, F.lit(0.0)).otherwise(F.greatest(entropy, F.lit(0.0))).alias("entropy"),
     )
+
+
+def sender_features(valid: DataFrame) -> DataFrame:
+    """The lifetime features of every account with events (not only those in the master)."""
+    agg = flow_aggregates(valid)
+    return agg.select(
+        "account_id", "in_amt_sum", "out_amt_sum",
+        (F.col("out_amt_sum") / F.greatest(F.col("in_amt_sum"), F.lit(1.0))).alias("passthrough_ratio"),
+        (F.col("in_distinct_src") / F.greatest(F.col("in_count").cast("double"), F.lit(1.0))).alias("fanin_ratio"))
+
+
+def neighbour_means(valid: DataFrame) -> DataFrame:
+    """Mean features of each account's distinct senders (self excluded): the first hop of a
+    neighbourhood-aggregation model.
+
+    The distinct (sender, receiver) pairs are joined to the senders' feature rows on the sender key and then
+    averaged per receiver with partial aggregation, so a receiver with millions of senders never sits in one
+    task as raw rows.
+    """
+    pairs = (valid.where(F.col("to_account").isNotNull() & (F.col("to_account") != F.col("from_account")))
+             .select(F.col("to_account").alias("account_id"), F.col("from_account").alias("sender")).distinct())
+    feats = sender_features(valid).select(F.col("account_id").alias("sender"),
+                                          *[F.col(c).alias(f"nb_{c}") for c in
+                                            ["in_amt_sum", "out_amt_sum", "passthrough_ratio", "fanin_ratio"]])
+    return (pairs.join(feats, "sender").groupBy("account_id")
+            .agg(F.count(F.lit(1)).alias("n_senders"),
+                 *[F.avg(f"nb_{c}").alias(f"nb_{c}") for c in
+                   ["in_amt_sum", "out_amt_sum", "passthrough_ratio", "fanin_ratio"]]))
+
+
+def point_in_time_flows(verdicts: DataFrame, valid_first_arrival: DataFrame, days: int = 30) -> DataFrame:
+    """Per verdict case, the account's in/out counts and sums over the ``days`` before the decision, counting
+    only payments that had arrived by then (earliest ``ingested_at`` <= ``decided_at``).
+
+    The events are joined to the cases on account_id (AQE splits a hot account's side); the time bounds are
+    join conditions, so no case sees a payment that was not yet knowable.
+    """
+    ev = (account_events(valid_first_arrival, extra=("ingested_at",))
+          .select("account_id", "direction", "amount", "txn_ts", "ingested_at"))
+    cases = verdicts.select("case_id", "account_id", "decided_at",
+                            F.lower(F.trim(F.col("verdict"))).alias("verdict"))
+    known = (cases.alias("c").join(
+        ev.alias("e"),
+        (F.col("c.account_id") == F.col("e.account_id"))
+        & (F.col("e.txn_ts") > F.col("c.decided_at") - F.expr(f"INTERVAL {days} DAYS"))
+        & (F.col("e.txn_ts") <= F.col("c.decided_at"))
+        & (F.col("e.ingested_at") <= F.col("c.decided_at")))
+        .groupBy("c.case_id")
+        .agg(F.count(F.when(F.col("e.direction") == 1, F.lit(1))).alias("in_count_30d"),
+             F.sum(F.when(F.col("e.direction") == 1, F.col("e.amount"))).alias("in_amt_30d"),
+             F.count(F.when(F.col("e.direction") == -1, F.lit(1))).alias("out_count_30d"),
+             F.sum(F.when(F.col("e.direction") == -1, F.col("e.amount"))).alias("out_amt_30d")))
+    return (cases.join(known, "case_id", "left")
+            .select("case_id", "account_id", "decided_at", "verdict",
+                    F.coalesce("in_count_30d", F.lit(0)).cast("long").alias("in_count_30d"),
+                    F.coalesce("in_amt_30d", F.lit(0.0)).alias("in_amt_30d"),
+                    F.coalesce("out_count_30d", F.lit(0)).cast("long").alias("out_count_30d"),
+                    F.coalesce("out_amt_30d", F.lit(0.0)).alias("out_amt_30d")))
