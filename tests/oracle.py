@@ -17,7 +17,9 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
+        if os.path.isdir(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     out = con.execute(sql).df()
     con.close()
