@@ -1,5 +1,7 @@
 """Scoring tiers: their outputs are not fixed numbers, so the tests check the laws they must obey."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -61,8 +63,10 @@ def test_supervised_laws(spark, sf_small, tmp_path):
     assert len(imp) == 10 and abs(imp.importance.sum() - 1) < 1e-6
 
 
-def test_pu_laws(spark, sf_small):
-    out = scoring.pu_corrected_scores(spark, sf_small)
+def test_pu_laws(spark, data_root):
+    # at the smallest scales the training split holds only a couple of labelled positives, so the law is
+    # checked where there are enough of them
+    out = scoring.pu_corrected_scores(spark, os.path.join(data_root, "sf0.1"))
     pdf = out.toPandas().sort_values("p")
     assert pdf.p_pu_corrected.between(0, 1).all()
     assert (np.diff(pdf.p_pu_corrected.to_numpy()) >= -1e-12).all()
