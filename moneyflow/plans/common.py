@@ -1,4 +1,4 @@
-"""Shared pieces of the ready-made jobs: table access and the SQL prologue of the reference queries.
+"""Shared pieces of the ready-made jobs: table access and the common SQL prologue of their SQL statements.
 
 The SQL constants in ``moneyflow.plans`` state in plain SQL what each job returns. They run on any engine that
 exposes the raw tables as views under their own names (the tests use DuckDB); they are specifications, not the

@@ -37,8 +37,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative graph jobs cut lineage there. When the setting is unset (a laptop or a test session)
-    a fresh folder under the system temporary directory is chosen and registered once.
+    Iterative graph jobs cut lineage there. When the setting is unset in local mode (a laptop or a test
+    session) a fresh folder under the system temporary directory is chosen and registered once; on a
+    cluster the setting is required.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -49,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="moneyflow-ckpt-")
