@@ -40,17 +40,12 @@ def _not_a_star_forest(pairs: DataFrame) -> DataFrame:
     return leaves.join(centre, "mn", "left").where((F.col("deg") > 1) | (F.col("centre_mn") < F.col("mn")))
 
 
-def star_forest(spark: SparkSession, pairs: DataFrame, checkpoint_every: int = 2) -> DataFrame:
+def star_forest(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """Edges (a, b) from every non-minimal vertex a to its component's smallest id b."""
     cur = cut_lineage(spark, pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    rounds = 0
-    while True:
-        cur = _small_star(_large_star(cur))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            cur = cut_lineage(spark, cur)
-        if _not_a_star_forest(cur).isEmpty():
-            return cur
+    while not _not_a_star_forest(cur).isEmpty():
+        cur = cut_lineage(spark, _small_star(_large_star(cur)))  # before the test, which would compute it again
+    return cur
 
 
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:
