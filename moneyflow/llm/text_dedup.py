@@ -104,6 +104,7 @@ def pack(documents: DataFrame, length: int, buckets: int) -> DataFrame:
 
 def shared_in_bucket(group: pa.Table) -> pa.Table:
     """The n-grams of a bucket that occur in several texts, for each text that has any."""
+    group = group.sort_by("block")
     parts = [np.frombuffer(k, np.uint32) for k in group.column("keys").to_pylist()]
     elsewhere = [np.frombuffer(k, np.uint32) for k in group.column("elsewhere").to_pylist()]
     # a key that one part found in several texts is shared for every other part
