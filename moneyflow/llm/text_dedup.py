@@ -10,7 +10,8 @@ and loses no link:
    lists of its n-grams promise the least work.
 3. Each n-gram of a prefix names the text with the most shared n-grams as its centre, and texts that link to one
    of their centres form groups. So a group of many copies takes one comparison for each, not one for each pair.
-4. Texts of different groups that share enough of their prefixes are compared, and the groups united.
+4. Texts of different groups that share enough of their prefixes are compared, and the groups united. Bitmaps in
+   which each n-gram flips a bit tell most pairs that differ too much apart at once.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from moneyflow.operators.graph.components import star_forest
 
 PART_BYTES = 12_000_000
 LONGEST = 8  # how many shared n-grams a prefix may have to promise
+MARKS = 8  # 64-bit words of a set's bitmap
 PACKED = ("block long, doc_ids array<long>, text_keys array<long>, sizes array<long>, prints array<long>, "
           "bucket int, keys binary, counts binary, elsewhere binary, sure array<struct<row:long,keys:array<long>>>")
 
@@ -103,8 +105,7 @@ def pack(documents: DataFrame, length: int, buckets: int) -> DataFrame:
 
 
 def shared_in_bucket(group: pa.Table) -> pa.Table:
-    """The n-grams of a bucket that occur in several texts, for each text that has any."""
-    group = group.sort_by("block")
+    """(row, key) of the n-grams of a bucket that occur in several texts."""
     parts = [np.frombuffer(k, np.uint32) for k in group.column("keys").to_pylist()]
     elsewhere = [np.frombuffer(k, np.uint32) for k in group.column("elsewhere").to_pylist()]
     # a key that one part found in several texts is shared for every other part
@@ -118,10 +119,7 @@ def shared_in_bucket(group: pa.Table) -> pa.Table:
         held = keys[place] == own if len(keys) else np.zeros(len(own), bool)
         texts.append((block << 24) + np.repeat(np.arange(len(counts)), counts)[held])
         lists.append(own[held].astype(np.int64) + (bucket << 32))
-    rows, values = np.concatenate(texts), np.concatenate(lists)
-    rows, starts = np.unique(rows, return_index=True)  # a text's keys stand together
-    offsets = np.append(starts, len(values)).astype(np.int32)
-    return pa.table({"row": pa.array(rows, pa.int64()), "keys": pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))})
+    return pa.table({"row": pa.array(np.concatenate(texts), pa.int64()), "key": pa.array(np.concatenate(lists))})
 
 
 def least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -129,6 +127,12 @@ def least_overlap(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.ceil((size_a + size_b) * percent / (100 + percent) - 1e-9)
 
 
+def marks(keys: str) -> list[Column]:
+    """A bitmap in which each key flips one bit, as MARKS columns."""
+    return [F.expr(f"aggregate({keys}, 0L, (m, k) -> m ^ IF(((k >> 6) & {MARKS - 1}) = {i}, shiftleft(1L, CAST(k & 63 AS INT)), 0L))").alias(f"mark{i}")
+            for i in range(MARKS)]
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough."""
     a = sets.select(F.col("row").alias("a"), F.col("n").alias("na"), F.col("keys").alias("ka"))
@@ -155,13 +159,14 @@ def with_prefixes(shared: DataFrame, percent: int) -> DataFrame:
         (F.element_at("reach", F.col("spare") + promise) * (1 + 20 / promise)).alias("cost"), promise.alias("promise")))
     return ordered.withColumn("reach", reach).withColumn("promise", F.array_min(cost)["promise"]).select(
         "row", "n", F.transform("s", lambda x: x["key"]).alias("keys"), "promise",
-        F.transform(F.slice("s", 1, F.col("spare") + F.col("promise")), lambda x: x["key"]).alias("prefix"))
+        F.transform(F.slice("s", 1, F.col("spare") + F.col("promise")), lambda x: x["key"]).alias("prefix")).select("*", *marks("keys"))
 
 
 def groups_of_sets(spark: SparkSession, shared: DataFrame, percent: int) -> DataFrame:
     """(row, component) of all sets that link with another; ``shared`` has row, n and keys, the shared n-grams."""
     sets = materialise(spark, with_prefixes(shared, percent), "prefixes")
-    lists = sets.select("row", "n", "promise", F.size("keys").alias("shared"), F.explode("prefix").alias("key"))
+    bitmap = [f"mark{i}" for i in range(MARKS)]
+    lists = sets.select("row", "n", "promise", F.size("keys").alias("shared"), *bitmap, F.explode("prefix").alias("key"))
     centre = lists.groupBy("key").agg(F.max(F.struct(F.col("shared") - F.col("n"), -F.col("row"))).alias("c")).select("key", (-F.col("c.col2")).alias("b"))
     spokes = lists.select("row", "key").join(centre, "key").where(F.col("row") != F.col("b")).select(F.col("row").alias("a"), "b").distinct()
     near_centres = linked(spokes, sets, percent)
@@ -171,8 +176,9 @@ def groups_of_sets(spark: SparkSession, shared: DataFrame, percent: int) -> Data
 
     divided = lists.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     lists = lists.join(divided, "key")
-    a, b = (lists.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "n", "promise", "shared", "component"))) for side in "ab")
-    possible = F.least("shared_a", "shared_b") >= least_overlap(F.col("n_a"), F.col("n_b"), percent)
+    a, b = (lists.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("row", "n", "promise", "shared", "component", *bitmap))) for side in "ab")
+    differing = sum((F.bit_count(F.col(f"{m}_a").bitwiseXOR(F.col(f"{m}_b"))) for m in bitmap), F.lit(0))  # at least so many keys differ
+    possible = F.col("shared_a") + F.col("shared_b") - differing >= 2 * least_overlap(F.col("n_a"), F.col("n_b"), percent)
     met = a.join(b, (a["key"] == b["key"]) & (F.col("component_a") < F.col("component_b")) & possible)
     met = met.groupBy(F.col("row_a").alias("a"), F.col("row_b").alias("b")).agg(F.count(F.lit(1)).alias("met"), F.min(F.least("promise_a", "promise_b")).alias("promise"))
     across = linked(met.where("met >= promise").select("a", "b"), sets, percent)
@@ -198,9 +204,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, length: int = 5,
     # the first text with a set stands for all of them; rows without words stand alone
     classes = texts.where("n > 0").groupBy("print", "n").agg(F.min("row").alias("row"))
 
-    sure = packed.select(F.explode("sure").alias("s")).select("s.row", "s.keys")
-    found = packed.where(F.col("bucket").isNotNull()).select("bucket", "block", "keys", "counts", "elsewhere").groupBy("bucket").applyInArrow(shared_in_bucket, "row long, keys array<long>")
-    shared = sure.unionByName(found).groupBy("row").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    sure = packed.select(F.explode("sure").alias("s")).select("s.row", F.explode("s.keys").alias("key"))
+    found = packed.where(F.col("bucket").isNotNull()).select("bucket", "block", "keys", "counts", "elsewhere").groupBy("bucket").applyInArrow(shared_in_bucket, "row long, key long")
+    shared = sure.unionByName(found).groupBy("row").agg(F.collect_list("key").alias("keys"))
     shared = shared.join(classes.select("row", "n"), "row").where(F.size("keys") * 100 >= F.col("n") * percent)
     members = groups_of_sets(spark, materialise(spark, shared, "shared-shingles"), percent)
 
