@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moneyflow.llm.storage import materialise, table
@@ -217,6 +217,16 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, length: int = 5,
                                                   (F.col("row") == F.col("head.row")).alias("kept"))
 
 
+def one_of_each(spark: SparkSession, documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicates, the one with the smallest doc_id."""
+    found = near_duplicates(spark, documents, length, percent)
+    kept = found.where("kept").select(F.xxhash64("doc_id", "text_key").alias("row_key"))
+    row_key = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row_key")
+    joined = documents.select(F.struct("*").alias("document"), row_key).join(kept.distinct(), "row_key", "left_semi")
+    first = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))  # equal rows have one key
+    return joined.withColumn("n", first).where("n = 1").select("document.*")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicates among ``documents``: 85 % of common runs of four words."""
     found = near_duplicates(spark, table(spark, data_dir, "documents"), length=4, percent=85)
