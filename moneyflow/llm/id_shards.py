@@ -32,22 +32,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moneyflow.llm.storage import scratch, table
-from moneyflow.llm.tokens import encoder, in_slices
+from moneyflow.llm.tokens import encoder
+from moneyflow.llm.words import in_parts, mix
 
 NULL_KEY = 0x5BD1E9955BD1E995  # stands for a null doc_id
 WORD = np.uint64(64)
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit integers evenly (the finaliser of splitmix64)."""
-    x = x.astype(np.uint64, copy=True)
-    x ^= x >> np.uint64(30)
-    x *= np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 def hashed_keys(doc_ids: pd.Series, copies: np.ndarray) -> np.ndarray:
     """A 64-bit hash for each (doc_id, copy)."""
     ids = doc_ids.astype("Int64")
@@ -118,11 +109,10 @@ def write_shards(documents: DataFrame, folder: str, tokenizer_path: str, end_id:
         offset, last, copy, out = 0, object(), 0, None
         try:
             for batch in batches:
-                keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                for piece in in_slices(texts):
+                for piece in in_parts(batch, most_bytes=8_000_000):
                     out = out or fs.open_output_stream(f"{base}/{name}")
                     rows = []
-                    for key, ids in zip(keys[piece], enc.encode(texts[piece])):
+                    for key, ids in zip(piece.column("doc_id").to_pylist(), enc.encode(piece.column("text"))):
                         out.write(ids + end)
                         copy = copy + 1 if key == last else 0
                         last, n = key, len(ids) // enc.width + 1

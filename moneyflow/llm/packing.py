@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moneyflow.llm.storage import materialise, table
-from moneyflow.llm.tokens import encoder, in_slices
+from moneyflow.llm.tokens import encoder
+from moneyflow.llm.words import in_parts
 
 TOKENISED = "doc_id long, n_tokens long, width int, ids binary, block int, block_start long"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -35,15 +36,14 @@ def tokenised(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
         enc, block, before = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(enc.width, "little")
         for batch in batches:
-            doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for part in in_slices(texts):
-                ids = [x + end for x in enc.encode(texts[part])]
+            for part in in_parts(batch, most_bytes=8_000_000):
+                ids = [x + end for x in enc.encode(part.column("text"))]
                 lengths = np.array([len(x) // enc.width for x in ids], np.int64)
                 starts = before + np.cumsum(lengths) - lengths
                 before += int(lengths.sum())
                 n = len(ids)
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids[part], pa.array(lengths), pa.array(np.full(n, enc.width, np.int32)), pa.array(ids, pa.binary()),
+                    [part.column("doc_id"), pa.array(lengths), pa.array(np.full(n, enc.width, np.int32)), pa.array(ids, pa.binary()),
                      pa.array(np.full(n, block, np.int32)), pa.array(starts)],
                     ["doc_id", "n_tokens", "width", "ids", "block", "block_start"])
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from moneyflow.llm.storage import table
-from moneyflow.llm.tokens import in_slices
+from moneyflow.llm.words import in_parts
 
 SEGMENT = re.compile(" +[^ ]*")
 BLANK = "▁"  # how the model writes a blank
@@ -172,10 +172,8 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(model_path)
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in in_slices(texts, 8_000_000):
-                own = batch.slice(part.start, part.stop - part.start)
-                ids = pa.array(pieces.encode(texts[part]), pa.list_(pa.int32()))
+            for own in in_parts(batch, most_bytes=8_000_000):
+                ids = pa.array(pieces.encode(own.column("text").to_pylist()), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*own.columns[:-1], ids], [*columns, "piece_ids"])
 
     return plain.mapInArrow(run, plain.select(*columns, F.array(F.lit(0)).alias("piece_ids")).schema)
