@@ -36,7 +36,7 @@ def tokenised(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
         enc, block, before = encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(enc.width, "little")
         for batch in batches:
-            for part in in_parts(batch, most_bytes=8_000_000):
+            for part in in_parts(batch, most_bytes=4_000_000):
                 ids = [x + end for x in enc.encode(part.column("text"))]
                 lengths = np.array([len(x) // enc.width for x in ids], np.int64)
                 starts = before + np.cumsum(lengths) - lengths
