@@ -102,12 +102,13 @@ def training_rows(documents: DataFrame, labels: DataFrame, dims: int) -> DataFra
 
     featured = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(featurise, "doc_id long, features array<int>")
     one_label = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
-    return featured.join(one_label, "doc_id").select("doc_id", "label", "features")
+    return featured.join(one_label.hint("merge"), "doc_id").select("doc_id", "label", "features")  # both grow with the corpus
 
 
-def fit(rows: DataFrame, dims: int, fit_rows: int = 20_000, regular: float = 1.0) -> Model:
-    """Fit a model on ``training_rows``: class ratios from all, the linear model from the ``fit_rows`` rows whose
-    hashed doc_id is smallest. With a single class, or no row at all, every score is that class's share (or 0.5)."""
+def fit(rows: DataFrame, dims: int, fit_rows: int = 12_000, regular: float = 1.0) -> Model:
+    """Fit a model on ``training_rows``: class ratios from all, the linear model from about ``fit_rows`` rows, those
+    with a small hash of their doc_id. With a single class, or no row at all, every score is that class's share
+    (or 0.5)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, dims), np.int64)
@@ -126,7 +127,8 @@ def fit(rows: DataFrame, dims: int, fit_rows: int = 20_000, regular: float = 1.0
     good[counts.feature] += counts.good
     ratio = np.log(good / good.sum()) - np.log(poor / poor.sum())
 
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).toPandas()
+    share = min(1.0, fit_rows / max(1, rows.count()))
+    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("doc_id").toPandas()
     y = np.where(sample.label == 1, 1.0, -1.0)
     if len(set(y)) < 2:
         share = (1 + (y > 0).sum()) / (2 + len(y))
