@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from moneyflow.session import checkpoint_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Texts are long: hand them to Python 2000 at a time, not 10,000, unless the session has a size of its own."""
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "2000")
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -23,6 +33,7 @@ def materialise(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
     The folder stays below ``spark.checkpoint.dir``, whose retention the cluster sets.
     """
+    small_batches(spark)
     path = scratch(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
