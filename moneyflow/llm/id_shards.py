@@ -109,7 +109,7 @@ def write_shards(documents: DataFrame, folder: str, tokenizer_path: str, end_id:
         offset, last, copy, out = 0, object(), 0, None
         try:
             for batch in batches:
-                for piece in in_parts(batch, most_bytes=4_000_000):
+                for piece in in_parts(batch, most_bytes=2_000_000):
                     out = out or fs.open_output_stream(f"{base}/{name}")
                     rows = []
                     for key, ids in zip(piece.column("doc_id").to_pylist(), enc.encode(piece.column("text"))):

@@ -57,10 +57,11 @@ def tokens(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token, mix(before * np.uint64(3) + token), bounds
 
 
-def seeds(keys: np.ndarray, levels: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """Two hashes of each (n-gram, level); its i-th bit is at one + i * two."""
+def places(keys: np.ndarray, levels: np.ndarray | int, words: np.ndarray | int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """For each (n-gram, level) the one of ``words`` 64-bit words that holds it, and its bits there."""
     one = mix(keys + np.asarray(levels, np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    return one, mix(one) | np.uint64(1)
+    two = one * np.uint64(0x9E3779B97F4A7C15)
+    return (one % np.asarray(words, np.uint64)).astype(np.int64), [(two >> np.uint64(64 - 6 * i)) & np.uint64(63) for i in range(1, HASHES + 1)]
 
 
 def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
@@ -71,34 +72,34 @@ def filter_slice(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int, most
     """The bytes of a slice that holds these n-grams."""
     levels = level(counts)
     each = np.repeat(keys, levels)
-    one, two = seeds(each, np.arange(len(each)) - np.repeat(np.cumsum(levels) - levels, levels) + 1)
-    bits = np.zeros(min(len(each) * bits_per_entry // 8 + 8, most_bytes) * 8, bool)
-    for i in range(HASHES):
-        bits[(one + np.uint64(i) * two) % np.uint64(len(bits))] = True
-    return np.packbits(bits, bitorder="little")
+    words = min(len(each) * bits_per_entry // 64 + 1, max(1, most_bytes // 8))
+    word, bits = places(each, np.arange(len(each)) - np.repeat(np.cumsum(levels) - levels, levels) + 1, words)
+    held = np.zeros(words * 64, bool)
+    for bit in bits:
+        held[word * 64 + bit.astype(np.int64)] = True
+    return np.packbits(held, bitorder="little")
 
 
 class CountFilter:
-    """The slices of a filter, end to end; an n-gram's bits all lie in one slice."""
+    """The slices of a filter, end to end, as 64-bit words; an n-gram and level has all its bits in one word."""
 
     def __init__(self, slices: list[np.ndarray]):
-        self.bits = np.concatenate(slices)
-        self.sizes = np.array([len(s) for s in slices])
+        self.bits = np.concatenate(slices).view("<u8")
+        self.sizes = np.array([len(s) // 8 for s in slices])
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.values = level_values()
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count of each n-gram as its level gives it, 0 if the filter doesn't hold it."""
         own = slice_of(keys, len(self.sizes))
-        start, size = self.starts[own], (self.sizes[own] * 8).astype(np.uint64)
+        start, size = self.starts[own], self.sizes[own]
         found, open_ = np.zeros(len(keys), np.int64), np.arange(len(keys))
         for at in range(1, len(self.values)):
-            one, two = seeds(keys[open_], at)
-            for i in range(HASHES):
-                place = (one + np.uint64(i) * two) % size[open_]
-                byte = self.bits[start[open_] + (place >> np.uint64(3)).astype(np.int64)]
-                held = (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                open_, one, two = open_[held], one[held], two[held]
+            word, bits = places(keys[open_], at, size[open_])
+            mask = np.zeros(len(open_), np.uint64)
+            for bit in bits:
+                mask |= np.uint64(1) << bit
+            open_ = open_[self.bits[start[open_] + word] & mask == mask]
             if not len(open_):
                 break
             found[open_] = at

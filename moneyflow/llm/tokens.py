@@ -26,7 +26,7 @@ class PieceEncoder:
     like special tokens are ordinary text.
     """
 
-    def __init__(self, path: str, remembered: int = 3_000_000):
+    def __init__(self, path: str, remembered: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
