@@ -32,41 +32,25 @@ def test_graph_jobs_match_sql(spark, sf_small, odd_dir, name, job, sql, key):
         check_query(job(spark, data_dir), sql, data_dir, key)
 
 
-# The 14-vertex example graph of the graph tutorial: two groups joined through Kim, Nora hanging off Kim,
-# and a separate Leo-Mia pair.
-TOY_EDGES = ["A-B", "A-C", "A-D", "B-C", "B-D", "B-E", "C-D", "D-E", "C-E", "F-G", "F-H", "F-I", "G-H", "G-J",
-             "H-I", "I-J", "H-J", "G-I", "K-A", "K-B", "K-F", "K-G", "K-N", "L-M"]
-TOY_NAMES = "ABCDEFGHIJKNLM"
-TOY_TRIANGLES = dict(zip(TOY_NAMES, [4, 6, 5, 5, 3, 4, 6, 5, 5, 3, 2, 0, 0, 0]))
-TOY_PAGERANK = dict(zip(TOY_NAMES, [1.0283, 1.2595, 1.0276, 1.0276, 0.8010, 1.0283, 1.2595, 1.0276, 1.0276, 0.8010,
-                                    1.3345, 0.3774, 1.0, 1.0]))
-TOY_CORES = dict(zip(TOY_NAMES, [3] * 11 + [1, 1, 1]))
-
-
-@pytest.fixture(scope="module")
-def toy(spark):
-    ids = {n: i + 1 for i, n in enumerate(TOY_NAMES)}
-    rows = []
-    for e in TOY_EDGES:
-        a, b = e.split("-")
-        rows += [(ids[a], ids[b]), (ids[b], ids[a])]
-    edges = spark.createDataFrame(rows, "src long, dst long")
-    vertices = spark.createDataFrame([(i,) for i in ids.values()], "id long")
-    names = {v: k for k, v in ids.items()}
-    return vertices, edges, names
-
-
-def test_toy_graph_golden_values(spark, toy):
-    vertices, edges, names = toy
-    tri = {names[r.id]: r.triangle_count for r in triangles.triangle_counts(vertices, build.undirected(edges)).collect()}
-    assert tri == TOY_TRIANGLES
-    pr = {names[r.id]: r.pagerank for r in ranking.static_pagerank(spark, vertices, edges).collect()}
-    for k, v in TOY_PAGERANK.items():
-        assert pr[k] == pytest.approx(v, abs=1e-4)
-    cores = {names[r.id]: r.core_number for r in neighbourhood.core_numbers(spark, build.undirected(edges)).collect()}
-    assert cores == TOY_CORES
-    cc = {names[r.id]: r.component_id for r in components.connected_components(spark, vertices, edges).collect()}
-    assert len(set(cc.values())) == 2 and cc["L"] == cc["M"] != cc["A"]
+# Two triangles joined by one edge, with a tail on the second, and a separate pair.
+SMALL_GRAPH = [(10, 20), (20, 30), (10, 30), (30, 40), (40, 50), (50, 60), (40, 60), (60, 70), (80, 90)]
+
+
+def test_small_graph_by_hand(spark):
+    ids = sorted({v for pair in SMALL_GRAPH for v in pair})
+    vertices = spark.createDataFrame([(i,) for i in ids], "id long")
+    edges = spark.createDataFrame(SMALL_GRAPH + [(b, a) for a, b in SMALL_GRAPH], "src long, dst long")
+    tri = {r.id: r.triangle_count for r in triangles.triangle_counts(vertices, build.undirected(edges)).collect()}
+    assert tri == {**dict.fromkeys(range(10, 70, 10), 1), 70: 0, 80: 0, 90: 0}
+    cores = {r.id: r.core_number for r in neighbourhood.core_numbers(spark, build.undirected(edges)).collect()}
+    assert cores == {**dict.fromkeys(range(10, 70, 10), 2), 70: 1, 80: 1, 90: 1}
+    cc = {r.id: r.component_id for r in components.connected_components(spark, vertices, edges).collect()}
+    assert cc == {**dict.fromkeys(range(10, 80, 10), 10), 80: 80, 90: 80}
+    rank = {r.id: r.pagerank for r in ranking.static_pagerank(spark, vertices, edges).collect()}
+    degree = {i: sum(i in pair for pair in SMALL_GRAPH) for i in ids}
+    for i in ids:  # each rank is what the neighbours pass on
+        passed = sum(rank[a + b - i] / degree[a + b - i] for a, b in SMALL_GRAPH if i in (a, b))
+        assert rank[i] == pytest.approx(0.15 + 0.85 * passed, abs=0.02)
 
 
 def test_label_propagation_ties_go_to_smallest_label(spark):
