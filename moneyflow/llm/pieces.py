@@ -1,7 +1,6 @@
 """SentencePiece encoding and decoding of whole columns by matching the vocabulary against a suffix array.
 
-Texts are cut before each run of blanks, where no piece reaches across. The segments not yet known are laid end
-to end and all their suffixes sorted; two binary searches then give every place where a piece occurs. Each place
+Texts are cut before white space, where no piece reaches across. The segments not yet known are laid end to end and all their suffixes sorted; two binary searches then give every place where a piece occurs. Each place
 is an edge from its first to behind its last byte. The edges are sorted by where they end and relaxed position by
 position: an edge extends what was found up to its start if the two pieces that meet there stay apart when the
 model's merges are applied to them alone. That is the condition for the whole path to be what merging the segment
@@ -11,27 +10,27 @@ gives, and only one edge fulfils it. Characters without a piece become bytes.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from moneyflow.llm.storage import table
+from moneyflow.llm.tokens import PieceEncoder
 from moneyflow.llm.words import in_parts
 
-SEGMENT = re.compile(" +[^ ]*")
 BLANK = "▁"  # how the model writes a blank
 
 
-class PieceVocabulary:
+class PieceVocabulary(PieceEncoder):
     """The pieces of a model with byte fallback, and the segments encoded before (``remembered`` at most)."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 2_000_000):
         model = SentencePieceProcessor(model_file=path)
         n = model.get_piece_size()
         is_text = [not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i)) for i in range(n)]
@@ -40,12 +39,15 @@ class PieceVocabulary:
         self.spelling[self.first_byte:self.first_byte + 256] = [bytes([i]) for i in range(256)]
         self.is_text = np.array(is_text)
         self.score = {self.spelling[i]: model.get_score(i) for i in range(n) if is_text[i]}
-        self.lengths = np.array([len(s) for s in self.spelling])
+        self.widths = np.array([len(s) for s in self.spelling])
         padded = [(s + bytes(16))[:16] for s in self.spelling]
-        self.keys = np.frombuffer(b"".join(padded), ">u8").reshape(n, 2).astype(np.uint64)
-        self.apart: dict[int, bool] = {}
-        self.known: dict[str, bytes] = {}
-        self.remembered = remembered
+        self.heads = np.frombuffer(b"".join(padded), ">u8").reshape(n, 2).astype(np.uint64)
+        # line ends and tabs that stand within a piece: texts with one aren't cut
+        inner = sorted({c for s in self.score for c in s[1:] if 9 <= c <= 13})
+        self.apart = "[" + "".join(f"\\x{c:02x}" for c in inner) + "]" if inner else None
+        self.separate: dict[int, bool] = {}  # whether two pieces, as one number, stay as they are when they meet
+        self.type, self.width, self.remembered = np.dtype("<u4"), 4, remembered
+        self._forget()
 
     def merged(self, text: bytes) -> list[bytes]:
         """Apply the model's merges to a few characters: best score first, leftmost of equals."""
@@ -65,10 +67,10 @@ class PieceVocabulary:
         pairs, at = np.unique(left[open_] << 32 | right[open_], return_inverse=True)
         answers = np.empty(len(pairs), bool)
         for i, pair in enumerate(pairs.tolist()):
-            answer = self.apart.get(pair)
+            answer = self.separate.get(pair)
             if answer is None:
                 a, b = self.spelling[pair >> 32], self.spelling[pair & 0xFFFFFFFF]
-                answer = self.apart[pair] = self.merged(a + b) == [a, b]
+                answer = self.separate[pair] = self.merged(a + b) == [a, b]
             answers[i] = answer
         out[open_] = answers[at]
         return out
@@ -82,19 +84,19 @@ class PieceVocabulary:
         suffixes = np.lexsort((head[8:], head[:-8]))  # by the first 16 bytes
         first, second = head[:-8][suffixes], head[8:][suffixes]
         pieces = np.flatnonzero(self.is_text)
-        free = np.uint64(64) - np.uint64(8) * np.minimum(self.lengths[pieces], 8).astype(np.uint64)
-        last = self.keys[pieces, 0] | np.where(free > 0, (np.uint64(1) << free) - np.uint64(1), np.uint64(0))
-        low, high = np.searchsorted(first, self.keys[pieces, 0]), np.searchsorted(first, last, "right")
-        for i in np.flatnonzero((self.lengths[pieces] > 8) & (high > low)):  # longer pieces: search on among those
-            rest, own = int(self.keys[pieces[i], 1]), second[low[i]:high[i]]
-            fill = (1 << 8 * max(0, 16 - int(self.lengths[pieces[i]]))) - 1
+        free = np.uint64(64) - np.uint64(8) * np.minimum(self.widths[pieces], 8).astype(np.uint64)
+        last = self.heads[pieces, 0] | np.where(free > 0, (np.uint64(1) << free) - np.uint64(1), np.uint64(0))
+        low, high = np.searchsorted(first, self.heads[pieces, 0]), np.searchsorted(first, last, "right")
+        for i in np.flatnonzero((self.widths[pieces] > 8) & (high > low)):  # longer pieces: search on among those
+            rest, own = int(self.heads[pieces[i], 1]), second[low[i]:high[i]]
+            fill = (1 << 8 * max(0, 16 - int(self.widths[pieces[i]]))) - 1
             low[i], high[i] = low[i] + np.searchsorted(own, np.uint64(rest)), low[i] + np.searchsorted(own, np.uint64(rest | fill), "right")
         counts = high - low
         piece = np.repeat(pieces, counts)
         start = suffixes[np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(len(piece))]
         right = np.ones(len(piece), bool)
-        for i in np.flatnonzero(self.lengths[piece] > 16):
-            right[i] = data[start[i]:start[i] + self.lengths[piece[i]]].tobytes() == self.spelling[piece[i]]
+        for i in np.flatnonzero(self.widths[piece] > 16):
+            right[i] = data[start[i]:start[i] + self.widths[piece[i]]].tobytes() == self.spelling[piece[i]]
         return start[right], piece[right]
 
     def encode_segments(self, segments: list[str]) -> list[bytes]:
@@ -111,12 +113,12 @@ class PieceVocabulary:
         character = np.cumsum(is_first) - 1
         width = np.bincount(character)
         has_piece = np.zeros(len(width), bool)
-        single = self.lengths[piece] == width[character[start]]
+        single = self.widths[piece] == width[character[start]]
         has_piece[character[start[single]]] = True
         loose = np.flatnonzero(~has_piece[character] & (depth < np.repeat(sizes, sizes + 1)))
         start, piece = np.concatenate([start, loose]), np.concatenate([piece, data[loose].astype(np.int64) + self.first_byte])
 
-        end = start + self.lengths[piece]
+        end = start + self.widths[piece]
         order = np.lexsort((start, end, depth[end]))
         start, piece, end = start[order], piece[order], end[order]
         found = np.full(len(data), -1, np.int64)  # the piece that ends before each byte, on the path from the segment's start
@@ -131,7 +133,7 @@ class PieceVocabulary:
         while len(own := own[at[own] > begins[own]]):
             last = found[at[own]]
             steps.append((own, last))
-            at[own] -= self.lengths[last]
+            at[own] -= self.widths[last]
         if not steps:
             return [b""] * len(segments)
         owner, ids = np.concatenate([s for s, _ in steps])[::-1], np.concatenate([i for _, i in steps])[::-1]
@@ -140,14 +142,15 @@ class PieceVocabulary:
         raw = ids[order].astype("<u4").tobytes()
         return [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+    def _raw(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [ids for i in range(0, len(strings), 40_000) for ids in self.encode_segments(strings[i:i + 40_000])]
+        return np.frombuffer(b"".join(found), self.type), np.array([len(ids) // self.width for ids in found], np.int64)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as the model itself gives them."""
-        cut = [SEGMENT.findall(" " + t.replace(BLANK, " ")) if t else [] for t in texts]
-        if len(self.known) > self.remembered:
-            self.known = dict(list(self.known.items())[len(self.known) // 2:])
-        if new := list({s for segments in cut for s in segments if s not in self.known}):
-            self.known.update(zip(new, self.encode_segments(new)))
-        return [np.frombuffer(b"".join([self.known[s] for s in segments]), "<u4").astype(np.int32) for segments in cut]
+        texts = pc.replace_substring(pc.fill_null(texts, ""), BLANK, " ")
+        led = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))  # the model puts a blank first
+        return [np.frombuffer(ids, self.type).astype(np.int32) for ids in super().encode(led)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a series of ids; blanks stand where the model has its sign for them."""
@@ -172,8 +175,8 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(model_path)
         for batch in batches:
-            for own in in_parts(batch, most_bytes=8_000_000):
-                ids = pa.array(pieces.encode(own.column("text").to_pylist()), pa.list_(pa.int32()))
+            for own in in_parts(batch):
+                ids = pa.array(pieces.encode(own.column("text")), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*own.columns[:-1], ids], [*columns, "piece_ids"])
 
     return plain.mapInArrow(run, plain.select(*columns, F.array(F.lit(0)).alias("piece_ids")).schema)

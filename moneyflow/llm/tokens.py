@@ -26,6 +26,8 @@ class PieceEncoder:
     like special tokens are ordinary text.
     """
 
+    apart: str | None = UNUSUAL_SPACE  # texts with a match are encoded in one go
+
     def __init__(self, path: str, remembered: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
@@ -54,7 +56,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, ``width`` bytes each; a null text counts as empty."""
-        unusual = pc.fill_null(pc.match_substring_regex(texts, UNUSUAL_SPACE), False)
+        unusual = pc.fill_null(pc.match_substring_regex(texts, self.apart), False) if self.apart else pa.array(np.zeros(len(texts), bool))
         usual = pc.if_else(unusual, "", pc.fill_null(texts, ""))
         found = words(usual)
         ends = np.asarray(pc.binary_length(usual), np.int64).cumsum()
