@@ -143,7 +143,7 @@ class PieceVocabulary(PieceEncoder):
         return [raw[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
     def _raw(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [ids for i in range(0, len(strings), 40_000) for ids in self.encode_segments(strings[i:i + 40_000])]
+        found = [ids for i in range(0, len(strings), 12_000) for ids in self.encode_segments(strings[i:i + 12_000])]
         return np.frombuffer(b"".join(found), self.type), np.array([len(ids) // self.width for ids in found], np.int64)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -175,7 +175,7 @@ def encode(documents: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary(model_path)
         for batch in batches:
-            for own in in_parts(batch):
+            for own in in_parts(batch, most_bytes=2_000_000):
                 ids = pa.array(pieces.encode(own.column("text")), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*own.columns[:-1], ids], [*columns, "piece_ids"])
 
