@@ -60,14 +60,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new folder below the checkpoint folder for tables written to cut lineage."""
-    import uuid
-
-    base = checkpoint_dir(spark)
-    return os.path.join(base.replace("file:", ""), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
     """Where a job writes its table: ``out_dir/name`` when given, else ``<spark.sql.warehouse.dir>/moneyflow/name``."""
     base = out_dir or os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "moneyflow")

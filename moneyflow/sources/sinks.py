@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -16,46 +13,12 @@ def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = N
     writer.parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
-
-
 def upsert_by_key(spark: SparkSession, new_rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Replace the rows of ``new_rows``' keys in the table at ``path`` and keep all other rows.
 
-    The old table is read, its rows whose key occurs in ``new_rows`` are dropped by an anti join, the new rows
-    are appended and the result is written to a fresh version folder, which then becomes the table; the old
-    version is kept until the new one is complete, so a failure never leaves a half-written table.
-    Returns the table as written.
+    The table is partitioned by ``key``, and only the partitions that ``new_rows`` names are replaced, after all
+    of them are written: other keys' rows are never touched, and a write that fails changes nothing. Meant for
+    tables with few keys, such as one row for each detector. Returns the table as written.
     """
-    if table_exists(spark, path):
-        old = spark.read.parquet(path)
-        kept = old.join(new_rows.select(*key).distinct(), key, "left_anti")
-        merged = kept.unionByName(new_rows.select(*old.columns), allowMissingColumns=False)
-        staged = path.rstrip("/") + "._next"
-        merged.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-        _remove(spark, staged)
-    else:
-        new_rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created itself (the staging copy of an upsert)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
-def assert_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Fail early when a score table misses contract columns."""
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"missing columns {missing}")
-    return df.select(*columns)
-
-
-def with_write_time(df: DataFrame, column: str = "logged_at") -> DataFrame:
-    return df.withColumn(column, F.current_timestamp())
+    (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*key).parquet(path))
+    return spark.read.schema(new_rows.schema).parquet(path).select(new_rows.columns)
