@@ -105,3 +105,11 @@ def test_classifiers_score_held_out_only(spark, sf_tiny, job):
     train_ids = spark.read.parquet(f"{sf_tiny}/accounts.parquet").where(mlf.is_train()).select("account_id")
     assert out.join(train_ids, "account_id", "left_semi").count() == 0
     assert out.where((F.col("p_mule") < 0) | (F.col("p_mule") > 1)).count() == 0
+
+
+def test_trees_draw_from_all_accounts(spark):
+    accounts = spark.range(200_000).select(F.col("id").alias("account_id"))
+    drawn = iforest.tree_samples(accounts, n_trees=50, sample_size=256, seed=1).toPandas()
+    assert (drawn.groupby("tree").size() == 256).all() and drawn.tree.nunique() == 50
+    assert drawn.account_id.nunique() > 12_000  # nearly all draws differ
+    assert all(450 < n < 830 for n in np.histogram(drawn.account_id, 20, (0, 200_000))[0])
