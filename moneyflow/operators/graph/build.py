@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moneyflow.operators.links import account_devices, account_phones, attribute_pairs
+from moneyflow.operators.links import account_devices, account_phones, attribute_pairs, attribute_star_edges
 from moneyflow.operators.transfers import account_events
 from moneyflow.session import checkpoint_dir
 
@@ -36,6 +36,17 @@ def account_graph(accounts: DataFrame, valid: DataFrame, logins: DataFrame, cont
     return vertices, edges
 
 
+def connectivity_edges(valid: DataFrame, logins: DataFrame, contacts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Edges that connect the same accounts as the account graph's, but tie the holders of a shared device or phone
+    to one of them instead of pairing them all. ``only`` (account_id) limits the graph to some accounts first."""
+    payments, holders = transfer_edges(valid), [account_devices(logins), account_phones(contacts)]
+    if only is not None:
+        payments = payments.join(only.toDF("src"), "src", "left_semi").join(only.toDF("dst"), "dst", "left_semi").select("src", "dst")
+        holders = [h.join(only.toDF("account_id"), "account_id", "left_semi") for h in holders]
+    devices, phones = map(attribute_star_edges, holders)
+    return payments.unionByName(devices).unionByName(phones).distinct()
+
+
 def transfer_graph(valid: DataFrame):
     """Vertices and edges of the payment graph alone (vertices = ends of the distinct pairs)."""
     edges = transfer_edges(valid)

@@ -57,8 +57,10 @@ def _components_sql(vertices: str, adj: str, name: str = "cc") -> str:
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weakly connected components of the account graph: smallest member id and size."""
-    v, e = _account_graph(spark, data_dir)
-    cc = components.connected_components(spark, v, e)
+    t = tables(spark, data_dir)
+    valid = build.cut_lineage(spark, valid_transfers(t.transfers))
+    v = t.accounts.select(F.col("account_id").alias("id")).unionByName(account_events(valid).select(F.col("account_id").alias("id"))).distinct()
+    cc = components.connected_components(spark, v, build.connectivity_edges(valid, t.logins, t.contacts))
     return cc.select(F.col("id").alias("account_id"), "component_id", "component_size")
 
 
@@ -263,11 +265,9 @@ FROM allr LEFT JOIN nn USING (id)
 def ring_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings: components of listed accounts tied by payments or shared devices/phones among themselves."""
     t = tables(spark, data_dir)
-    _, e = build.account_graph(t.accounts, valid_transfers(t.transfers), t.logins, t.contacts)
-    listed = listed_ids(t.watchlist).select(F.col("account_id").alias("id"))
-    sub = (e.join(listed.select(F.col("id").alias("src")), "src", "left_semi")
-           .join(listed.select(F.col("id").alias("dst")), "dst", "left_semi"))
-    cc = components.connected_components(spark, listed, sub)
+    listed = listed_ids(t.watchlist)
+    edges = build.connectivity_edges(valid_transfers(t.transfers), t.logins, t.contacts, only=listed)
+    cc = components.connected_components(spark, listed.toDF("id"), edges)
     return cc.select(F.col("id").alias("account_id"), F.col("component_id").alias("ring_id"),
                      F.col("component_size").alias("ring_size"))
 

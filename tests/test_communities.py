@@ -41,7 +41,7 @@ def test_sweep_conductance_matches_brute_force(spark):
     # made-up graph: two triangles joined by one edge
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)], "a long, b long")
     ppr = spark.createDataFrame([(1, 0.3), (2, 0.25), (3, 0.2), (4, 0.1), (5, 0.08), (6, 0.07)], "id long, ppr double")
-    out = comm.sweep_cluster(ppr, pairs, 6).orderBy("rank").toPandas()
+    out = comm.sweep_cluster(ppr, pairs).orderBy("rank").toPandas()
     edges = [(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)]
     deg = {n: sum(n in e for e in edges) for n in range(1, 7)}
     order = list(out.id)
