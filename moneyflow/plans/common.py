@@ -30,4 +30,6 @@ listed AS (SELECT DISTINCT account_id FROM watchlist WHERE account_id IS NOT NUL
 
 
 def tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The raw tables. Days and hours are UTC in all jobs, so the session's time zone is set to it."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Tables(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moneyflow.operators import passthrough, reports
 from moneyflow.operators.transfers import valid_transfers
 from moneyflow.plans.common import VALID_SQL, tables
+from moneyflow.session import output_path
 from moneyflow.sources.sinks import write_overwrite
 
 
@@ -172,14 +173,13 @@ FROM transfers GROUP BY 1
 
 
 def transaction_edges(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """One directed edge per sender/receiver pair; with ``out_path`` the edge table there is replaced."""
+    """One directed edge per sender/receiver pair, written as the edge table, which it replaces."""
     t = tables(spark, data_dir)
     edges = reports.transaction_edges(valid_transfers(t.transfers, ["from_account", "to_account", "amount",
                                                                     "txn_ts", "channel"]))
-    if out_path:
-        write_overwrite(edges, out_path)
-        return spark.read.parquet(out_path)
-    return edges
+    path = out_path or output_path(spark, "transaction_edges")
+    write_overwrite(edges, path)
+    return spark.read.parquet(path)
 
 
 TRANSACTION_EDGES_SQL = f"""
@@ -251,13 +251,12 @@ FROM v WHERE rn = 1
 
 def feedback_labels(spark: SparkSession, data_dir: str, as_of: str | None = None,
                     out_path: str | None = None) -> DataFrame:
-    """Label set from the latest analyst verdicts and the watchlist; with ``out_path`` the table is replaced."""
+    """Label set from the latest analyst verdicts and the watchlist, written as the label table, which it replaces."""
     t = tables(spark, data_dir)
     labels = reports.feedback_labels(t.verdicts, t.watchlist, as_of)
-    if out_path:
-        write_overwrite(labels, out_path)
-        return spark.read.parquet(out_path)
-    return labels
+    path = out_path or output_path(spark, "feedback_labels")
+    write_overwrite(labels, path)
+    return spark.read.parquet(path)
 
 
 FEEDBACK_LABELS_SQL = """
