@@ -97,6 +97,19 @@ WATCH_CATEGORIES = T.StructType([
     T.StructField("severity", T.IntegerType()),
 ])
 
+PAYMENT_DEVICES = T.StructType([
+    T.StructField("txn_id", T.LongType()),
+    T.StructField("device_fingerprint", T.StringType()),
+])
+
+TIER_SCORES = T.StructType([
+    T.StructField("tier_score_id", T.LongType()),
+    T.StructField("account_id", T.LongType()),
+    T.StructField("tier_name", T.StringType()),
+    T.StructField("run_ts", T.TimestampType()),
+    T.StructField("score", T.DoubleType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "transfers": TRANSFERS,
@@ -107,6 +120,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "verdicts": VERDICTS,
     "risk_scores": RISK_SCORES,
     "watch_categories": WATCH_CATEGORIES,
+    "payment_devices": PAYMENT_DEVICES,
+    "tier_scores": TIER_SCORES,
 }
 
 
