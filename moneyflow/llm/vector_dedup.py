@@ -7,12 +7,15 @@ leaf. Connected components over the edges of all trees are the groups of near-du
 exactly within each group, in square blocks if a group is large.
 
 The first splits of very large groups, which decide what task a vector goes to, are fitted on a bounded sample;
-every vector goes through them.
+every vector goes through them. A part that no direction divides, such as many near copies of one vector, isn't split
+further. If it, or any other part, is too large for one task, it is cut into blocks, and each pair of blocks is
+compared in a task of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,16 +39,23 @@ def split(x: np.ndarray, rng: np.random.Generator, spill: float) -> tuple[np.nda
     return direction, at, np.flatnonzero(along <= at + spill), np.flatnonzero(along > at - spill)
 
 
+def dividing(x: np.ndarray, rng: np.random.Generator, spill: float, most: float) -> tuple[np.ndarray, float, np.ndarray, np.ndarray] | None:
+    """A split with at most this share of the rows on either side, or None if none of several directions has one."""
+    for _ in range(4):
+        found = split(x, rng, spill)
+        if max(len(found[2]), len(found[3])) <= most * len(x):
+            return found
+    return None
+
+
 def leaves(x: np.ndarray, rows: np.ndarray, rng: np.random.Generator, leaf_size: int, spill: float) -> Iterator[np.ndarray]:
     """Split ``rows`` recursively; a part that no direction divides, a dense group, is a leaf of its own."""
-    if len(rows) > leaf_size:
-        for _ in range(4):
-            *_, left, right = split(x[rows], rng, spill)
-            if max(len(left), len(right)) <= 0.8 * len(rows):
-                yield from leaves(x, rows[left], rng, leaf_size, spill)
-                yield from leaves(x, rows[right], rng, leaf_size, spill)
-                return
-    yield rows
+    found = dividing(x[rows], rng, spill, 0.8) if len(rows) > leaf_size else None
+    if found:
+        for side in found[2:]:
+            yield from leaves(x, rows[side], rng, leaf_size, spill)
+    else:
+        yield rows
 
 
 def united(x: np.ndarray, threshold: float, block: int = 2048) -> np.ndarray:
@@ -65,71 +75,107 @@ def united(x: np.ndarray, threshold: float, block: int = 2048) -> np.ndarray:
             return root
 
 
-def top_splits(sample: np.ndarray, depth: int, rng: np.random.Generator, spill: float) -> list[list[tuple[np.ndarray, float]]]:
-    """The first ``depth`` levels of a tree, fitted on a sample: for each level the splits of its nodes."""
-    levels, nodes = [], [np.arange(len(sample))]
-    for _ in range(depth):
-        level, below = [], []
-        for rows in nodes:
-            direction, at, left, right = split(sample[rows], rng, spill) if len(rows) else (np.eye(1, sample.shape[1])[0], 0.0, rows, rows)
-            level.append((direction, at))
-            below += [rows[left], rows[right]]
-        levels.append(level)
-        nodes = below
-    return levels
-
-
-def route(x: np.ndarray, levels: list[list[tuple[np.ndarray, float]]], spill: float) -> tuple[np.ndarray, np.ndarray]:
-    """(row, node) for every node below the given levels that a row goes to."""
-    rows, node = np.arange(len(x)), np.zeros(len(x), np.int64)
-    for level in levels:
-        directions, at = np.array([d for d, _ in level]), np.array([a for _, a in level])
-        along = np.einsum("ij,ij->i", x[rows], directions[node]) - at[node]
+@dataclass
+class TopSplits:
+    """The first splits of a tree. Node i is split at ``at[i]`` along ``directions[i]`` into the nodes ``below[i]``;
+    a node that isn't split has none (-1)."""
+
+    directions: np.ndarray
+    at: np.ndarray
+    below: np.ndarray
+
+
+def top_splits(sample: np.ndarray, part_rows: float, rng: np.random.Generator, spill: float) -> TopSplits:
+    """Split a sample until no part has over ``part_rows`` rows, except for parts that no direction divides.
+
+    Two sides of over 0.7 of the rows each would have more pairs than the part itself."""
+    directions, at, below, nodes = [], [], [], [np.arange(len(sample))]
+    for rows in nodes:  # grows meanwhile
+        found = dividing(sample[rows], rng, spill, 0.7) if len(rows) > max(1, part_rows) else None
+        directions.append(found[0] if found else np.zeros(sample.shape[1]))
+        at.append(found[1] if found else 0.0)
+        below.append((len(nodes), len(nodes) + 1) if found else (-1, -1))
+        nodes += [rows[side] for side in found[2:]] if found else []
+    return TopSplits(np.array(directions), np.array(at), np.array(below))
+
+
+def route(x: np.ndarray, top: TopSplits | None, spill: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, node) for every node without further splits that a row goes to."""
+    rows, node, ended = np.arange(len(x)), np.zeros(len(x), np.int64), []
+    while top and len(rows):
+        last = top.below[node, 0] < 0
+        ended.append((rows[last], node[last]))
+        rows, node = rows[~last], node[~last]
+        along = np.einsum("ij,ij->i", x[rows], top.directions[node]) - top.at[node]
         left, right = along <= spill, along > -spill
-        rows, node = np.concatenate([rows[left], rows[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
-    return rows, node
+        rows, node = np.concatenate([rows[left], rows[right]]), np.concatenate([top.below[node[left], 0], top.below[node[right], 1]])
+    return tuple(np.concatenate(each) for each in zip(*ended)) if ended else (rows, node)
 
 
-def forest_edges(vectors: DataFrame, threshold: float, trees: int, leaf_size: int, group_rows: int, sample_rows: int, spill: float) -> DataFrame:
-    """Edges (a, b) between vectors of equal label and cosine >= threshold that meet in a leaf of some tree.
+def dealt(vectors: DataFrame, trees: int, group_rows: int, sample_rows: int, spill: float) -> DataFrame:
+    """``vectors`` (id, label, dim, x) once for each tree and part, by label, dim, tree, node, i and j, that they are compared in.
 
-    ``vectors`` has id, label, dim and x, the unit vector.
+    A node of over ``group_rows`` vectors is cut into ``blocks`` of about half as many; a part has the blocks i and j.
     """
-    sizes = vectors.groupBy("label", "dim").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    depth = max(0, int(np.ceil(np.log2(max(1, largest) / group_rows))))
-    tops: dict[tuple[int, int], list] = {}
-    if depth:
+    largest = vectors.groupBy("label", "dim").count().agg(F.max("count")).first()[0] or 0
+    tops: dict[tuple[int, int], TopSplits] = {}
+    if largest > group_rows:
         share = min(1.0, sample_rows / vectors.count())
         sample = vectors.sample(share, seed=7).select("dim", "x").limit(2 * sample_rows).toPandas()
         for dim, own in sample.groupby("dim"):
-            tops |= {(int(dim), t): top_splits(np.stack(own.x.to_numpy()), depth, np.random.default_rng(t), spill) for t in range(trees)}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims = batch.column("dim").to_numpy()
-            for dim in np.unique(dims):
-                own = batch.take(pa.array(np.flatnonzero(dims == dim)))
-                x = matrix(own.column("x"))
-                for tree in range(trees):
-                    rows, node = route(x, tops.get((int(dim), tree), []), spill)
-                    dealt = own.take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays([*dealt.columns, pa.array(np.full(len(rows), tree, np.int32)), pa.array(node)], [*dealt.schema.names, "tree", "node"])
+            x = np.stack(own.x.to_numpy())
+            tops |= {(int(dim), t): top_splits(x, len(x) * group_rows / largest, np.random.default_rng(t), spill) for t in range(trees)}
+
+    def deal(columns: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                dims = batch.column("dim").to_numpy()
+                for dim in np.unique(dims):
+                    own = batch.take(pa.array(np.flatnonzero(dims == dim)))
+                    x = matrix(own.column("x"))
+                    for tree in range(trees):
+                        rows, node = route(x, tops.get((int(dim), tree)), spill)
+                        out = own.select(columns).take(pa.array(rows))
+                        yield pa.RecordBatch.from_arrays([*out.columns, pa.array(np.full(len(rows), tree, np.int32)), pa.array(node)], [*columns, "tree", "node"])
+        return run
+
+    vectors, part = vectors.select("id", "label", "dim", "x"), ["label", "dim", "tree", "node"]
+    every = vectors.mapInArrow(deal(vectors.columns), "id long, label string, dim int, x array<double>, tree int, node long")
+    if largest <= group_rows:
+        return every.withColumns({c: F.lit(n) for c, n in (("i", 0), ("j", 0), ("block", 0), ("blocks", 1))})
+    sizes = vectors.mapInArrow(deal(["label", "dim"]), "label string, dim int, tree int, node long").groupBy(part).count()
+    blocks = sizes.where(F.col("count") > group_rows).select(*part, F.ceil(F.col("count") * 2 / group_rows).cast("int").alias("blocks"))
+    every = every.join(blocks, part, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    every = every.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    every = every.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return every.select("id", "x", *part, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "blocks")
+
+
+def forest_edges(vectors: DataFrame, threshold: float, trees: int, leaf_size: int, group_rows: int, sample_rows: int, spill: float) -> DataFrame:
+    """Edges (a, b) between vectors of equal label and cosine >= threshold that meet in a leaf of some tree.
+
+    ``vectors`` has id, label, dim and x, the unit vector.
+    """
 
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("id")
         ids, x = pdf.id.to_numpy(), np.stack(pdf.x.to_numpy()).astype(np.float64)
         rng = np.random.default_rng([int(pdf.tree.iloc[0]), int(pdf.node.iloc[0])])
+        every = np.arange(len(x))
         found = []
-        for rows in leaves(x, np.arange(len(x)), rng, leaf_size, spill):
+        for rows in leaves(x, every, rng, leaf_size, spill) if pdf.blocks.iloc[0] == 1 else [every]:
             rows = np.sort(rows)
             root = united(x[rows], threshold)
             linked = root != np.arange(len(rows))
+            if pdf.i.iloc[0] < pdf.j.iloc[0]:  # links within a block are found where it meets itself
+                for block in (pdf.i.iloc[0], pdf.j.iloc[0]):
+                    own = np.flatnonzero(pdf.block.to_numpy() == block)
+                    linked[own] &= united(x[own], threshold) == np.arange(len(own))
             found.append(np.stack([ids[rows[linked]], ids[rows[root[linked]]]], 1))
         return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
-    dealt = vectors.select("id", "label", "dim", "x").mapInArrow(deal, "id long, label string, dim int, x array<double>, tree int, node long")
-    return dealt.groupBy("label", "dim", "tree", "node").applyInPandas(link, EDGES).distinct()
+    parts = dealt(vectors, trees, group_rows, sample_rows, spill)
+    return parts.groupBy("label", "dim", "tree", "node", "i", "j").applyInPandas(link, EDGES).distinct()
 
 
 def count_links(members: DataFrame, threshold: float, cell_rows: int, cells: int) -> DataFrame:

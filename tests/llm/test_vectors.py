@@ -43,3 +43,15 @@ def test_near_duplicate_vectors(spark):
     assert all(rows[i].n_links == 0 and rows[i].kept for i in range(len(x), len(x) + len(ODD)))
     assert all(r.kept == (r.component_id == r.vec_id) for r in rows.values())
     assert vector_dedup.near_duplicates(spark, table(spark, [[1.0, 2.0]]).where("false")).count() == 0
+
+
+def test_many_near_copies_are_compared_in_blocks(spark):
+    x = RNG.standard_normal((3000, 16))
+    x[:1500] = x[0] + 0.02 * RNG.standard_normal((1500, 16))
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32)
+    unit = spark.createDataFrame([(i, "1", 16, v) for i, v in enumerate(x.astype(float).tolist())], "id long, label string, dim int, x array<double>")
+    parts = vector_dedup.dealt(unit, trees=2, group_rows=300, sample_rows=1000, spill=0.03).groupBy("tree", "node", "i", "j").count()
+    assert max(r["count"] for r in parts.collect()) <= 400
+    rows = {r.vec_id: r for r in vector_dedup.near_duplicates(spark, table(spark, x.tolist()), group_rows=300, sample_rows=1000).collect()}
+    linked = (x.astype(float) @ x.astype(float).T >= 0.93).sum(1) - 1
+    assert all(rows[i].component_id == 0 and rows[i].n_links == linked[i] for i in range(1500))
