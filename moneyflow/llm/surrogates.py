@@ -23,7 +23,7 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 KINDS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
-    "secret": r"""(?<=\b(?:password|passwd|pwd|token|secret|api_key)\s{0,2}[=:]\s{0,2}["']?)(?=[A-Za-z_-]*\d)[\w-]{8,}""",
+    "secret": r"""(?<=\b(?i:password|passwd|pwd|token|secret|api_key)\s{0,2}[=:]\s{0,2}["']?)(?=[A-Za-z_-]*\d)[\w-]{8,}""",
     "ip": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\w|\.\d)",
     "phone": r"(?<![\w+])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[2-9]\d{1,2}(?:[ .-]\d{2,4}){3,4})(?!\w)",
     "card": r"(?<!\w)(?:\d{13,16}|\d{4}(?:[ -]\d{4}){3})(?!\w)",
@@ -73,12 +73,13 @@ def alike(entity: Column, digest: Column, fixed: int | Column = 0) -> Column:
     """Other characters of the same classes: digits, capitals and small letters (hex digits stay hex digits); the
     first ``fixed`` characters and all punctuation stay."""
     small = F.when(entity.rlike("^[0-9a-f]+$"), 6).otherwise(26)
+    capital = F.when(entity.rlike("^[0-9A-F]+$"), 6).otherwise(26)
 
     def other(c: Column, i: Column) -> Column:
         def shifted(first: str, size: int | Column) -> Column:
             return F.char(F.ascii(F.lit(first)) + number(digest, i, size))
 
-        return (F.when(i < fixed, c).when(c.rlike("[0-9]"), shifted("0", 10)).when(c.rlike("[A-Z]"), shifted("A", 26))
+        return (F.when(i < fixed, c).when(c.rlike("[0-9]"), shifted("0", 10)).when(c.rlike("[A-Z]"), shifted("A", capital))
                 .when(c.rlike("[a-z]"), shifted("a", small)).otherwise(c))
 
     return F.array_join(F.transform(F.split(entity, ""), other), "")
