@@ -1,7 +1,8 @@
 """Replace personal data and secrets in texts by surrogates that look the same and mean nobody.
 
-A surrogate follows from the entity and a secret key, so an entity has the same one wherever it occurs. It keeps
-the kind and the format: a card number has its network's first digit and a valid check digit, a name has the
+A surrogate follows from the entity and a secret key, so an entity has the same one wherever it occurs, also where
+it is written differently: a number with other separators, an address with capitals, a person with another title.
+Within a text, a name's parts stand for the person, with a title or without. A surrogate keeps the kind and the format: a card number has its network's first digit and a valid check digit, a name has the
 title, gender and script of the one it replaces. All distinct entities of the corpus draw their surrogates
 together; where two draw the same, or one draws an entity that occurs in the texts, one of them draws again.
 
@@ -34,7 +35,7 @@ KINDS = {
 ENTITY = "|".join(KINDS.values())
 #: Every entity has a digit, an @ or one of these, which are much faster to look for.
 SIGNS = ("AKIA", "ASIA", "Mr", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "осподин", "оспожа", "นา")
-TITLE = r"^(\p{L}+\.? |นางสาว ?|นาง ?|นาย ?)"
+TITLE = r"^(นางสาว ?|นาง ?|นาย ?|\p{L}+\.? )"
 FEMALE = r"^(Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа|госпожа|นาง)"
 #: Given names by script and gender, and family names by script (Russian ones by gender, too).
 GIVEN = {
@@ -134,6 +135,59 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
             .otherwise(alike(entity, digest)))
 
 
+def normalised(kind: Column, entity: Column) -> Column:
+    """One way to write an entity, the same for all ways that occur. No two kinds have one in common."""
+    digits = F.regexp_replace(entity, r"\D", "")
+    country = F.regexp_extract(entity, r"^\+[2-9]\d+", 0)
+    phone = F.when(country != "", F.concat(country, F.lit(" "), F.substring(digits, F.length(country), F.length(digits)))).otherwise(
+        F.concat(F.lit("+1 "), F.right(digits, F.lit(10))))
+    person = F.concat(F.when(entity.rlike(FEMALE), "Mrs. ").otherwise("Mr. "), F.regexp_replace(entity, TITLE, ""))
+    return F.when(kind == "email", F.lower(entity)).when(kind == "phone", phone).when(kind == "card", digits).when(kind == "name", person).otherwise(entity)
+
+
+def as_written(kind: Column, entity: Column, surrogate: Column) -> Column:
+    """The surrogate of a normalised entity in the format of this mention; a name without its title."""
+    digits = F.regexp_replace(entity, r"\D", "")
+    own = F.split(F.right(F.regexp_replace(surrogate, r"\D", ""), F.length(digits)), "")
+    number = F.array_join(F.zip_with(F.split(entity, r"\d", -1), F.concat(own, F.array(F.lit(""))), lambda between, digit: F.concat(between, digit)), "")
+    local = F.zip_with(F.split(F.substring_index(entity, "@", 1), ""), F.split(F.substring_index(surrogate, "@", 1), ""),
+                       lambda old, new: F.when(old.rlike("[A-Z]"), F.upper(new)).otherwise(new))
+    email = F.concat(F.array_join(local, ""), F.lit("@"), F.substring_index(surrogate, "@", -1))
+    return F.when(kind == "email", email).when(kind.isin("phone", "card"), number).when(kind == "name", F.regexp_replace(surrogate, TITLE, "")).otherwise(surrogate)
+
+
+def of_text(mentions: DataFrame) -> DataFrame:
+    """For each text_key of ``mentions`` (text_key, kind, entity, surrogate) what to replace: a map ``surrogates``, and
+    ``names``, a pattern of the people's names and their parts without a title, or null.
+
+    A part that several people share stands for the one with the longer name, of the title's gender if it has one.
+    """
+    bare, words = F.regexp_replace("entity", TITLE, ""), F.split("surrogate", " ")
+    parts = F.split(bare, " ")
+
+    def part(old: Column, new: Column) -> Column:
+        return F.struct(old.alias("old"), new.alias("new"), F.col("entity").rlike(FEMALE).alias("female"))
+
+    each = F.transform(parts, lambda p, i: part(p, F.when(i + 1 < F.size(parts), words[0]).otherwise(F.element_at(words, -1))))
+    person = F.when(F.col("kind") == "name", F.struct((-F.size(parts)).alias("order"), bare.alias("bare"), F.concat(F.array(part(bare, F.col("surrogate"))), each).alias("parts")))
+    grouped = mentions.withColumn("person", person).groupBy("text_key").agg(
+        F.collect_list(F.struct("kind", "entity", "surrogate")).alias("found"), F.array_sort(F.collect_set("person")).alias("people"))
+    grouped = grouped.withColumn("parts", F.flatten(F.transform("people", lambda p: p["parts"])))
+
+    def titled(m: Column) -> Column:
+        own = F.filter("parts", lambda p: (p["old"] == F.regexp_replace(m["entity"], TITLE, "")) & (p["female"] == m["entity"].rlike(FEMALE)))
+        return F.concat(F.regexp_extract(m["entity"], TITLE, 1), own[0]["new"])
+
+    entities = F.transform("found", lambda m: F.struct(m["entity"].alias("old"), F.when(m["kind"] == "name", titled(m)).otherwise(m["surrogate"]).alias("new")))
+    # in reverse order a name comes before its own beginning
+    untitled = F.reverse(F.array_sort(F.array_except(F.transform("parts", lambda p: p["old"]), F.transform("found", lambda m: m["entity"]))))
+    grouped = grouped.withColumn("untitled", untitled)
+    others = F.transform("untitled", lambda name: F.struct(name.alias("old"), F.filter("parts", lambda p: p["old"] == name)[0]["new"].alias("new")))
+    letter = r"[\p{L}\p{M}\p{N}_]"
+    names = F.when(F.size("untitled") > 0, F.concat(F.lit(f"(?<!{letter})(?:"), F.array_join("untitled", "|"), F.lit(f")(?!{letter})")))
+    return grouped.select("text_key", F.map_from_entries(F.concat(entities, others)).alias("surrogates"), names.alias("names"))
+
+
 def draw(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
     """(entity, surrogate) for distinct entities (entity, kind): no surrogate twice, and none that is an entity itself."""
     open_, done, attempt = entities, [], 0
@@ -168,11 +222,14 @@ def pseudonymise(spark: SparkSession, documents: DataFrame, key: str | None = No
     entities = mentions.select("entity").distinct().select("entity", kind_of(F.col("entity")).alias("kind"))
     # 16 digits are a card even if mistyped; shorter numbers only with a valid check digit
     valid = (F.col("kind") != "card") | (F.length("entity") >= 16) | (luhn_sum(F.col("entity")) % 10 == 0)
-    surrogates = draw(spark, materialise(spark, entities.where(valid), "entities"), key)
-    by_text = mentions.join(surrogates, "entity").groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("surrogates"))
+    entities = materialise(spark, entities.where(valid).withColumn("normal", normalised(F.col("kind"), F.col("entity"))), "entities")
+    drawn = draw(spark, entities.select(F.col("normal").alias("entity"), "kind").distinct(), key).withColumnRenamed("entity", "normal")
+    surrogates = entities.join(drawn, "normal").select("kind", "entity", as_written(F.col("kind"), F.col("entity"), F.col("surrogate")).alias("surrogate"))
+    by_text = of_text(mentions.join(surrogates, "entity"))
 
     text = F.col("row")["text"]
-    between, found = F.split(text, ENTITY, -1), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
+    pattern = F.concat_ws("|", F.lit(ENTITY), "names")
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     replaced = F.array_join(F.zip_with(between, found, lambda plain, entity: F.concat(plain, F.coalesce(F.col("surrogates")[entity], entity, F.lit("")))), "")
     changed = touched.select(F.struct("*").alias("row"), text_key).join(by_text, "text_key", "left").select(
         *((F.when(F.col("surrogates").isNull(), text).otherwise(replaced) if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns))
