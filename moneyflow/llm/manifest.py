@@ -4,10 +4,10 @@ Each document is a leaf. Leaves of one source stand in order of doc_id; every 16
 of their hashes, and so on up to the source's hash. The sources' hashes, in order of source, give the root likewise.
 
 The tree is built level by level and stored as rows that each know their parent. A recursive query then climbs it
-from all leaves at once, appends the siblings that it passes and folds the hash of each document as it is now into
-the hashes above. The 16 leaves of a run share all siblings above it, so they climb in one row, each with its own
-folded hash. Every node is stored once for each part of the sorted leaves that it spans and is met only by runs of
-that part: the few nodes near the root are no hot keys.
+from all leaves at once, a row for each step with the siblings that it appends, and folds the hash of each document as
+it is now into the hashes above. The 16 leaves of a run share all siblings above it, so they climb in one row, each
+with its own folded hash; equal ones are folded once. Every node is stored once for each part of the sorted leaves that
+it spans and is met only by runs of that part: the few nodes near the root are no hot keys.
 """
 
 from __future__ import annotations
@@ -24,25 +24,24 @@ NODE = ("tree long, level int, pos long, part long, next_tree long, next_level i
         "subroot string, root string")
 
 #: One step from a node to its parent: siblings before and after it enclose each folded hash. A source's own hash has
-#: a row without children, which leads on to the tree of sources.
+#: a row without children, which leads on to the tree of sources. Hashes travel as bytes and are hashed as hex.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-  SELECT tree AS home, run, part, tree, 1 AS level, run AS pos, folded, '' AS siblings,
+  SELECT tree AS home, run, part, 0 AS step, tree, 1 AS level, run AS pos, folded, X'' AS siblings,
          CAST(NULL AS STRING) AS subroot, CAST(NULL AS STRING) AS root
   FROM {runs}
   UNION ALL
-  SELECT c.home, c.run, c.part, n.next_tree, n.next_level, n.next_pos,
-         CASE WHEN n.children IS NULL THEN c.folded
-              ELSE transform(c.folded, f -> sha2(concat(substring(n.children, 1, CAST(c.pos % 16 AS INT) * 64), f,
-                                                        substring(n.children, CAST(c.pos % 16 AS INT) * 64 + 65)), 256)) END,
-         CASE WHEN n.children IS NULL THEN c.siblings
-              ELSE concat(c.siblings, substring(n.children, 1, CAST(c.pos % 16 AS INT) * 64),
-                          substring(n.children, CAST(c.pos % 16 AS INT) * 64 + 65)) END,
-         coalesce(c.subroot, n.subroot), n.root
-  FROM climb c JOIN {nodes} n
-    ON n.tree = c.tree AND n.level = c.level + 1 AND n.pos = c.pos DIV 16 AND n.part = c.part
+  SELECT home, run, part, step + 1, next_tree, next_level, next_pos,
+         CASE WHEN children IS NULL THEN folded
+              ELSE transform(folded, f -> unhex(sha2(concat(left(children, slot * 64), lower(hex(f)), substring(children, slot * 64 + 65)), 256))) END,
+         CASE WHEN children IS NULL THEN X'' ELSE unhex(concat(left(children, slot * 64), substring(children, slot * 64 + 65))) END,
+         subroot, root
+  FROM (SELECT c.home, c.run, c.part, c.step, c.folded, CAST(c.pos % 16 AS INT) AS slot,
+               n.next_tree, n.next_level, n.next_pos, n.children, n.subroot, n.root
+        FROM climb c JOIN {nodes} n
+          ON n.tree = c.tree AND n.level = c.level + 1 AND n.pos = c.pos DIV 16 AND n.part = c.part)
 )
-SELECT home, run, folded, siblings, subroot, root FROM climb WHERE root IS NOT NULL
+SELECT home AS tree, run, step, CASE WHEN root IS NOT NULL THEN folded END AS folded, siblings, subroot, root FROM climb WHERE step > 0
 """
 
 
@@ -144,16 +143,19 @@ def verify(spark: SparkSession, documents: DataFrame, received: str = "received_
         return F.concat(F.substring("hashes", F.lit(1), i * 64), inner, F.substring("hashes", i * 64 + 65, F.lit(64 * FAN_OUT)))
 
     now = F.transform("leaves", lambda x, i: F.when(alone, F.coalesce(x.now, x.leaf)).otherwise(F.sha2(around(i, F.coalesce(x.now, x.leaf)), 256)))
+    runs = runs.withColumn("now", now).withColumn("distinct", F.array_distinct("now"))
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")  # the climb has some rows for each run of leaves, however many these are
     try:
-        climbed = spark.sql(CLIMB_SQL, runs=runs.select("tree", "run", "part", now.alias("folded")), nodes=nodes)
-        climbed = materialise(spark, climbed, "merkle-climbed")
+        start = runs.select("tree", "run", "part", F.transform("distinct", F.unhex).alias("folded"))
+        steps = materialise(spark, spark.sql(CLIMB_SQL, runs=start, nodes=nodes), "merkle-climb")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
+    passed = F.transform(F.array_sort(F.collect_list(F.struct("step", "siblings"))), lambda x: F.lower(F.hex(x.siblings)))
+    climbed = steps.groupBy("tree", "run").agg(F.concat_ws("", passed).alias("siblings"), *(F.max(c).alias(c) for c in ("folded", "subroot", "root")))
 
-    found = runs.join(climbed.withColumnRenamed("home", "tree"), ["tree", "run"]).select(
-        "hashes", "folded", "siblings", "subroot", "root", F.posexplode("leaves").alias("i", "own"))
-    folded = F.element_at("folded", F.col("i") + 1)
+    found = runs.join(climbed, ["tree", "run"]).select(
+        "hashes", "now", "distinct", "folded", "siblings", "subroot", "root", F.posexplode("leaves").alias("i", "own"))
+    folded = F.lower(F.hex(F.element_at("folded", F.array_position("distinct", F.element_at("now", F.col("i") + 1)).cast("int"))))
     return found.select("own.doc_id", "own.leaf", "subroot", "root", F.sha2(F.concat(around(F.col("i"), F.lit("")), "siblings"), 256).alias("proof_sha256"),
                         folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
