@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,12 @@ def both_ways(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise an iteration's state in the shared checkpoint folder (reliable, survives executor loss) so
-    plans do not grow with the number of iterations."""
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    """Write an iteration's state as a table in the shared checkpoint folder and return the table, so that plans don't
+    grow with the number of iterations and lost executors cost no earlier round.
+
+    Spark's own checkpoints keep the estimated size of the plan behind them. With joins in every round the estimate
+    squares each time, until planning takes longer than the work; a table has its true size.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/state-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
