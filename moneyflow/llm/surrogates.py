@@ -126,9 +126,11 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     prefix = F.length(F.regexp_extract(entity, r"^(\+?1(?=[ .(-])|\+\d+)?\D*", 0))
     local = F.regexp_extract(entity, "^[^@]+", 0)
     domain = F.element_at(F.array(*map(F.lit, ("example.com", "example.net", "example.org"))), number(digest, 59, 3) + 1)
-    return (F.when(kind == "email", F.concat(alike(local, digest), F.lit("@mail"), number(digest, 58, 1000).cast("string"), F.lit("."), domain))
+    host = F.concat(*(number(digest, 58 - i, 1000).cast("string") for i in range(1 + min(attempt, 8))))  # later attempts have more to choose from
+    network = F.lit("10") if attempt == 0 else (number(digest, 3, 16) + 240).cast("string")  # reserved, like 10
+    return (F.when(kind == "email", F.concat(alike(local, digest), F.lit("@mail"), host, F.lit("."), domain))
             .when(kind == "access_key", alike(entity, digest, 4))
-            .when(kind == "ip", F.concat_ws(".", F.lit("10"), *(number(digest, i, 256).cast("string") for i in range(3))))
+            .when(kind == "ip", F.concat_ws(".", network, *(number(digest, i, 256).cast("string") for i in range(3))))
             .when(kind == "phone", alike(entity, digest, prefix))
             .when(kind == "card", with_check_digit(alike(entity, digest, 1)))
             .when(kind == "name", other_name(entity, digest, attempt))
@@ -189,8 +191,11 @@ def of_text(mentions: DataFrame) -> DataFrame:
 
 
 def draw(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
-    """(entity, surrogate) for distinct entities (entity, kind): no surrogate twice, and none that is an entity itself."""
-    open_, done, attempt = entities, [], 0
+    """(entity, surrogate) for distinct entities (entity, kind): no surrogate twice, and none that is an entity itself.
+
+    Raises ValueError if ten attempts in a row place nothing: some kind then has more entities than surrogates.
+    """
+    open_, done, attempt, left, in_vain = entities, [], 0, None, 0
     known = entities.select(F.col("entity").alias("surrogate"))
     while True:
         drawn = open_.withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), key, attempt))
@@ -200,8 +205,12 @@ def draw(spark: SparkSession, entities: DataFrame, key: str) -> DataFrame:
         drawn = materialise(spark, drawn.join(free, F.col("entity") == F.col("first"), "left"), "surrogates")
         done.append(drawn.where(F.col("first").isNotNull()).select("entity", "surrogate"))
         open_ = drawn.where(F.col("first").isNull()).select("entity", "kind")
-        if open_.isEmpty():
+        before, left = left, open_.count()
+        if not left:
             return reduce(DataFrame.unionByName, done)
+        in_vain = in_vain + 1 if left == before else 0
+        if in_vain == 10:
+            raise ValueError(f"no surrogates left for {left} entities")
         attempt += 1
 
 
