@@ -39,6 +39,7 @@ HASHES = 5
 MISTAKEN = 0.035  # share of n-grams that the filter holds on one level without having been told, at 8 bits an entry
 PRIOR = 1000.0  # how many observations after a word its successors' own frequencies weigh as much as
 PART_BYTES = 12_000_000  # of text at once: the more, the fewer distinct words each
+SCORED_BYTES = 4_000_000  # of text scored at once
 START = np.uint64(0x2127599BF4325C37)  # stands before a text's first token
 
 
@@ -242,7 +243,7 @@ def score_texts(spark: SparkSession, documents: DataFrame, most_frequent: int =
     def probed(known: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in in_parts(batch, most_bytes=PART_BYTES):
+                for part in in_parts(batch, most_bytes=SCORED_BYTES):
                     token, pair, bounds = tokens(words(part.column("text")))
                     found = levels(known.value, part, token, pair)
                     own = pa.array([found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
@@ -260,7 +261,7 @@ def score_texts(spark: SparkSession, documents: DataFrame, most_frequent: int =
         keys, key_counts, known_counts = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in in_parts(batch, most_bytes=PART_BYTES):
+            for part in in_parts(batch, most_bytes=SCORED_BYTES):
                 token, pair, bounds = tokens(words(part.column("text")))
                 found = levels(known_counts, part, token, pair)
                 at, distinct = pd.factorize(token)
