@@ -16,6 +16,7 @@ from moneyflow.operators.graph.neighbourhood import two_hop_reach
 from moneyflow.operators.transfers import account_events
 
 LOCAL_FEATURES = ["in_count", "in_amt", "out_count", "out_amt", "in_degree", "out_degree", "two_hop_reach"]
+SCHEMA = ", ".join(["account_id long", *(f"{c} {'double' if c.endswith('amt') else 'long'}" for c in LOCAL_FEATURES)])
 
 
 def local_features(valid: DataFrame, only: DataFrame | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,8 @@ def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> s
     """Where a job writes its table: ``out_dir/name`` when given, else ``<spark.sql.warehouse.dir>/moneyflow/name``."""
     base = out_dir or os.path.join(spark.conf.get("spark.sql.warehouse.dir").replace("file:", ""), "moneyflow")
     return os.path.join(base, name)
+
+
+def history_path(spark: SparkSession, name: str, data_dir: str, out_dir: str | None = None) -> str:
+    """Where a job keeps earlier results that later runs read: as ``output_path``, but apart for each data folder."""
+    return output_path(spark, f"{name}-{zlib.crc32(data_dir.rstrip('/').encode()):08x}", out_dir)

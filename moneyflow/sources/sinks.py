@@ -1,8 +1,10 @@
-"""Table sinks: replace a table, or replace only some keys' rows of it (upsert by key)."""
+"""Table sinks: replace a table, replace only some keys' rows of it (upsert by key), or keep a version for each date."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -22,3 +24,29 @@ def upsert_by_key(spark: SparkSession, new_rows: DataFrame, path: str, key: list
     """
     (new_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*key).parquet(path))
     return spark.read.schema(new_rows.schema).parquet(path).select(new_rows.columns)
+
+
+class DatedTable:
+    """A table with a version for each date, ``<path>/date=<yyyy-MM-dd>``. Stored versions are read, never computed again;
+    a version without rows leaves no trace. ``schema`` names the columns without ``date``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, f"{schema}, date date"
+
+    def dates(self) -> list[str]:
+        """All stored dates, the earliest first."""
+        try:
+            rows = self.spark.read.schema(self.schema).parquet(self.path).select(F.date_format("date", "yyyy-MM-dd")).distinct().collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return sorted(row[0] for row in rows)
+
+    def read(self, *dates: str) -> DataFrame:
+        """The rows of these dates, with the column ``date``."""
+        return self.spark.read.schema(self.schema).parquet(self.path).where(F.date_format("date", "yyyy-MM-dd").isin(*dates))
+
+    def write(self, df: DataFrame) -> None:
+        """Store ``df``, whose column ``date`` says which versions it holds; other dates stay as they are."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path)

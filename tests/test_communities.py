@@ -3,16 +3,19 @@ from pyspark.sql import functions as F
 
 from moneyflow.operators.graph import communities as comm
 from moneyflow.operators.graph import delta
+from moneyflow.operators.ingest import canonical_transfers
 from moneyflow.operators.transfers import valid_transfers
 from moneyflow.plans import communities
 from moneyflow.sources.tables import Tables
 
 
-def test_delta_refresh_equals_full_recompute(spark, sf_tiny):
-    refreshed = communities.feature_delta_recompute(spark, sf_tiny).drop("recomputed")
-    full = delta.local_features(valid_transfers(Tables(spark, sf_tiny).transfers))
+def test_delta_refresh_equals_full_recompute(spark, sf_tiny, tmp_path):
+    refreshed = communities.feature_delta_recompute(spark, sf_tiny, out_dir=str(tmp_path)).drop("recomputed")
+    full = delta.local_features(canonical_transfers(Tables(spark, sf_tiny).transfers))
     assert refreshed.count() == full.count()
-    assert refreshed.exceptAll(full).count() == 0
+    sums = ["in_amt", "out_amt"]  # added up in another order
+    rounded = [df.select(*(F.round(c, 4).alias(c) if c in sums else c for c in df.columns)) for df in (refreshed, full)]
+    assert rounded[0].exceptAll(rounded[1]).count() == 0
 
 
 def test_stable_ids_are_one_to_one(spark):
