@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from moneyflow.llm import nearest, vector_dedup
+from moneyflow.llm import nearest, top_scores, vector_dedup
 
 RNG = np.random.default_rng(3)
 ODD = [None, [], [0.0] * 8, [float("nan")] * 8, [float("inf")] + [1.0] * 7, [None] + [1.0] * 7]
@@ -55,3 +55,25 @@ def test_many_near_copies_are_compared_in_blocks(spark):
     rows = {r.vec_id: r for r in vector_dedup.near_duplicates(spark, table(spark, x.tolist()), group_rows=300, sample_rows=1000).collect()}
     linked = (x.astype(float) @ x.astype(float).T >= 0.93).sum(1) - 1
     assert all(rows[i].component_id == 0 and rows[i].n_links == linked[i] for i in range(1500))
+
+
+def test_top_scores(spark):
+    x = RNG.integers(-300, 300, (700, 12))
+    x[100:130] = x[3]  # ties
+    x[5] = 0
+    rows = [(i, v) for i, v in enumerate(x.tolist())] + [(900, None), (950, []), (1000, [None] + [1] * 11), (1050, [1, 2])]
+    vectors = spark.createDataFrame(rows + rows[:2], "vec_id long, vector array<long>").repartition(3)  # two rows repeat
+    found = top_scores.top_scores(vectors.where("vec_id % 50 = 0 OR vec_id < 6"), vectors, k=6, query_rows=8, candidate_rows=128).collect()
+    queries = [i for i in range(700) if i % 50 == 0 or i < 6]
+    for i in queries:
+        score = x @ x[i]
+        best = [j for j in np.lexsort((np.arange(700), -score)) if j != i][:6]
+        own = sorted((r["rank"], r.vec_id, r.score) for r in found if r.query_id == i)
+        assert own == [(n + 1, j, score[j]) for n, j in enumerate(best)]
+    assert {r.query_id for r in found} == set(queries)
+    assert top_scores.top_scores(vectors.where("false"), vectors.where("false"), k=3).count() == 0
+
+
+def test_components_in_steps(spark):
+    rows = spark.createDataFrame([(1, [0.5, -0.001]), (2, [float("nan"), 1.0]), (3, None)], "vec_id long, embedding array<float>")
+    assert {r.vec_id: r.vector for r in top_scores.in_steps(rows, 256).collect()} == {1: [128, -1], 2: None, 3: None}
