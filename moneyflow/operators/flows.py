@@ -154,6 +154,29 @@ def neighbour_means(valid: DataFrame) -> DataFrame:
                    ["in_amt_sum", "out_amt_sum", "passthrough_ratio", "fanin_ratio"]]))
 
 
+def neighbourhood_features(accounts: DataFrame, valid: DataFrame) -> DataFrame:
+    """Three times the ten lifetime features for every account: its own, the mean over its distinct senders (``hop1_*``),
+    and the mean of those senders' own ``hop1_*`` (``hop2_*``).
+
+    Only senders in ``accounts`` count, the account itself doesn't; without senders a hop's values are 0. Repeated
+    payments of a sender don't add to its weight.
+    """
+    own = account_features(accounts, valid)
+    ids = accounts.select("account_id")
+    senders = valid.where(F.col("to_account").isNotNull() & (F.col("to_account") != F.col("from_account"))).select(
+        F.col("to_account").alias("account_id"), F.col("from_account").alias("sender")).distinct()
+    senders = senders.join(ids, "account_id", "left_semi").join(ids.toDF("sender"), "sender", "left_semi")
+
+    def mean_of_senders(values: DataFrame, columns: list[str], names: list[str]) -> DataFrame:
+        means = senders.join(values.withColumnRenamed("account_id", "sender"), "sender").groupBy("account_id").agg(
+            *(F.avg(c).alias(n) for c, n in zip(columns, names)))
+        return ids.join(means, "account_id", "left").na.fill(0.0, names)
+
+    first, second = ([f"hop{hop}_{c}" for c in FEATURE_COLUMNS] for hop in (1, 2))
+    one = mean_of_senders(own, FEATURE_COLUMNS, first)
+    return own.join(one, "account_id").join(mean_of_senders(one, first, second), "account_id")
+
+
 def point_in_time_flows(verdicts: DataFrame, valid_first_arrival: DataFrame, days: int = 30) -> DataFrame:
     """Per verdict case, the account's in/out counts and sums over the ``days`` before the decision, counting
     only payments that had arrived by then (earliest ``ingested_at`` <= ``decided_at``).

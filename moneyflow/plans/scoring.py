@@ -14,12 +14,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moneyflow.operators import flows, sequence
 from moneyflow.operators import rules as rule_ops
-from moneyflow.operators import sequence
 from moneyflow.operators.flows import FEATURE_COLUMNS
 from moneyflow.operators.graph.build import cut_lineage
 from moneyflow.operators.ml import features as mlf
-from moneyflow.operators.ml import iforest, models
+from moneyflow.operators.ml import bagging, iforest, models
 from moneyflow.operators.transfers import max_valid_ts, valid_transfers
 from moneyflow.plans import flows as flow_jobs
 from moneyflow.plans import graph as graph_jobs
@@ -114,6 +114,25 @@ def graph_feature_classifier(spark: SparkSession, data_dir: str, max_iter: int =
     return test.select("account_id", "is_mule", *GRAPH_FEATURES, "p_mule")
 
 
+def neighbourhood_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_iter: int = 60, max_depth: int = 4) -> DataFrame:
+    """Boosted trees of watchlist labels on an account's own flow features and those of accounts one and two payments
+    upstream; probabilities for the held-out 30 %. Writes the features and the score table."""
+    t = tables(spark, data_dir)
+    features = flows.neighbourhood_features(t.accounts, cut_lineage(spark, valid_transfers(t.transfers)))
+    feats = mlf.with_label(_write_scores(spark, features, "neighbourhood_features", out_dir), t.watchlist)
+    columns = [c for c in features.columns if c != "account_id"]
+    model = models.gbt_fit(feats.where(mlf.is_train()), columns, "is_mule", max_iter, max_depth)
+    test = models.positive_probability(model, feats.where(~mlf.is_train()), columns, "p_mule")
+    return _write_scores(spark, test.select("account_id", "is_mule", "p_mule"), "scores_neighbourhood", out_dir)
+
+
+def pu_bagging_scores(spark: SparkSession, data_dir: str, n_models: int = 15, seed: int = 42) -> DataFrame:
+    """Mules that no list names yet: the mean of many models, each trained on the known half of the listed accounts and as
+    many others drawn at random. An account is scored only by models that didn't draw it."""
+    feats = cut_lineage(spark, _flow_features(spark, data_dir).withColumn("s", F.col("is_mule") & (mlf.stable_bucket(salt=7) < 50)))
+    return bagging.bagged_scores(spark, feats, FEATURE_COLUMNS, "s", n_models, seed).select("account_id", "is_mule", "n_models", "p_mule")
+
+
 def sequence_classifier(spark: SparkSession, data_dir: str, n: int = 20, hidden: int = 32,
                         max_iter: int = 100) -> DataFrame:
     """A perceptron over each account's last ``n`` payment events (direction, log amount, gap), trained on the
@@ -142,15 +161,16 @@ def _tier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tier's raw score mapped to a probability of being a mule by isotonic regression fitted on the
-    held-out accounts; one row per (tier, held-out account)."""
+    """Each tier's raw score mapped to a probability of being a mule by isotonic regression. It is fitted on half of the
+    held-out accounts; there is one row per tier and account of the other half."""
     tiers = _tier_scores(spark, data_dir).where(~mlf.is_train())
+    learns = mlf.stable_bucket(buckets=2, salt=11) == 0
     out = None
     for tier, col in [("rules", "rule_score"), ("isolation_forest", "anomaly_score"),
                       ("reconstruction", "recon_error")]:
         data = tiers.select("account_id", "is_mule", F.col(col).cast("double").alias("raw_score"))
-        model = models.isotonic_calibration(data, "raw_score", "is_mule")
-        cal = model.transform(models.assemble(data, ["raw_score"])).select(
+        model = models.isotonic_calibration(data.where(learns), "raw_score", "is_mule")
+        cal = model.transform(models.assemble(data.where(~learns), ["raw_score"])).select(
             F.lit(tier).alias("tier"), "account_id", "is_mule", "raw_score",
             F.col("calibrated").alias("p_mule"))
         out = cal if out is None else out.unionByName(cal)
