@@ -40,6 +40,18 @@ def valid_transfers(transfers: DataFrame, columns: tuple[str, ...] | list[str] =
     return best.select("txn_id", *[F.col(f"c.{c}").alias(c) for c in keep])
 
 
+def recent_transfers(transfers: DataFrame, days: int, columns: tuple[str, ...] | list[str] = FLOW_COLUMNS) -> DataFrame:
+    """The valid transfers that a trailing window of ``days`` before the latest one may need; callers apply the window.
+
+    Only payments with a copy inside it are de-duplicated. The window's start reaches the Parquet scan as a filter. All
+    copies of these payments are compared, as the one that counts may lie outside.
+    """
+    valid = transfers.where(valid_amount())
+    start = valid.agg(F.max("txn_ts") - F.make_dt_interval(F.lit(days))).scalar()
+    inside = valid.where(F.col("txn_ts") > start).select("txn_id")
+    return valid_transfers(transfers.join(inside, "txn_id", "left_semi"), columns)
+
+
 def account_events(valid: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Each transfer as an event of its sender (direction -1) and, when present, of its receiver (+1).
 

@@ -19,8 +19,8 @@ from moneyflow.operators import rules as rule_ops
 from moneyflow.operators.flows import FEATURE_COLUMNS
 from moneyflow.operators.graph.build import cut_lineage
 from moneyflow.operators.ml import features as mlf
-from moneyflow.operators.ml import bagging, iforest, models
-from moneyflow.operators.transfers import max_valid_ts, valid_transfers
+from moneyflow.operators.ml import archetypes, bagging, iforest, models, prior as known_share
+from moneyflow.operators.transfers import max_valid_ts, recent_transfers, valid_transfers
 from moneyflow.plans import flows as flow_jobs
 from moneyflow.plans import graph as graph_jobs
 from moneyflow.plans.common import tables
@@ -133,6 +133,35 @@ def pu_bagging_scores(spark: SparkSession, data_dir: str, n_models: int = 15, se
     return bagging.bagged_scores(spark, feats, FEATURE_COLUMNS, "s", n_models, seed).select("account_id", "is_mule", "n_models", "p_mule")
 
 
+def pu_prior_scores(spark: SparkSession, data_dir: str, prior: float = 0.003) -> DataFrame:
+    """Probabilities of held-out accounts when half of the listed ones are known and a share ``prior`` of all others is
+    assumed to be mules, as a regulator's figures allow. 0 for all if no training account is known."""
+    feats = _flow_features(spark, data_dir).withColumn("s", (F.col("is_mule") & (mlf.stable_bucket(salt=7) < 50)).cast("int"))
+    rows = cut_lineage(spark, known_share.scaled_logs(feats, FEATURE_COLUMNS, feats.where(mlf.is_train())))
+    weights = known_share.fit(rows.where(mlf.is_train()), prior)
+    return known_share.probability(rows.where(~mlf.is_train()), weights, "p_mule").select("account_id", "is_mule", "s", "p_mule")
+
+
+def mule_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose behaviour fits a kind of mule (complicit, recruited or exploited), with the evidence, so that each goes
+    to the detector that suits it."""
+    t = tables(spark, data_dir)
+    found = archetypes.evidence(t.accounts, cut_lineage(spark, valid_transfers(t.transfers)), t.logins)
+    return found.where(F.size("kinds") > 0).select(
+        "account_id", F.col("kinds")[0].alias("archetype"), "kinds", "opened", "first_spike", "passes_since", "woke_at", "new_devices_at")
+
+
+def archetype_models(spark: SparkSession, data_dir: str, n_trees: int = 60, max_depth: int = 6) -> DataFrame:
+    """One model for each kind of mule, trained on the listed accounts that fit the kind; held-out accounts get all models'
+    probabilities and keep the highest. A kind without a listed training account has no model (null)."""
+    t = tables(spark, data_dir)
+    valid = cut_lineage(spark, valid_transfers(t.transfers))
+    kinds = archetypes.evidence(t.accounts, valid, t.logins)
+    rows = mlf.labelled_flow_features(t.accounts, valid, t.watchlist).join(kinds, "account_id")
+    rows = cut_lineage(spark, rows.withColumn("age_days", F.coalesce("age_days", F.lit(-1)).cast("double")))
+    return archetypes.highest_of_models(rows, [*FEATURE_COLUMNS, "age_days"], mlf.is_train(), n_trees, max_depth)
+
+
 def sequence_classifier(spark: SparkSession, data_dir: str, n: int = 20, hidden: int = 32,
                         max_iter: int = 100) -> DataFrame:
     """A perceptron over each account's last ``n`` payment events (direction, log amount, gap), trained on the
@@ -150,7 +179,7 @@ def sequence_classifier(spark: SparkSession, data_dir: str, n: int = 20, hidden:
 def _tier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: rule score (with which rules fired), anomaly score and reconstruction error."""
     t = tables(spark, data_dir)
-    rules = rule_ops.rules_tier(t.accounts, valid_transfers(t.transfers), t.watchlist, max_valid_ts(t.transfers))
+    rules = rule_ops.rules_tier(t.accounts, recent_transfers(t.transfers, 7), t.watchlist, max_valid_ts(t.transfers))
     names = [r.name for r in rule_ops.DEFAULT_RULES]
     fired = F.filter(F.array(*[F.when(F.col(n) == 1, F.lit(n)) for n in names]), lambda x: x.isNotNull())
     feats = _flow_features(spark, data_dir)
