@@ -32,7 +32,7 @@ PART_BYTES = 12_000_000
 LONGEST = 8  # how many shared n-grams a prefix may have to promise
 MARKS = 8  # 64-bit words of a set's bitmap
 PACKED = ("block long, doc_ids array<long>, text_keys array<long>, sizes array<long>, prints array<long>, "
-          "bucket int, keys binary, counts binary, elsewhere binary, sure array<struct<row:long,keys:array<long>>>")
+          "bucket int, keys binary, texts binary, counts binary, elsewhere binary, sure array<struct<row:long,keys:array<long>>>")
 
 
 def shingles(word: np.ndarray, length: int) -> np.ndarray:
@@ -89,12 +89,13 @@ def pack(documents: DataFrame, length: int, buckets: int) -> DataFrame:
             own_keys, own_owner = keys[at[b]:at[b + 1]], owner[at[b]:at[b + 1]]
             if len(own_keys) or near[b] < near[b + 1]:
                 by_text = np.argsort(own_owner, kind="stable")
-                counts = np.bincount(own_owner, minlength=len(part)).astype(np.uint32)
-                yield record(block=block, bucket=b, keys=own_keys[by_text].astype(np.uint32).tobytes(), counts=counts.tobytes(),
+                holders, counts = np.unique(own_owner, return_counts=True)  # only texts with n-grams here: the more buckets, the fewer
+                yield record(block=block, bucket=b, keys=own_keys[by_text].astype(np.uint32).tobytes(),
+                             texts=np.diff(holders, prepend=0).astype(np.uint32).tobytes(), counts=counts.astype(np.uint32).tobytes(),
                              elsewhere=elsewhere[near[b]:near[b + 1]].astype(np.uint32).tobytes())
 
     schema = pa.schema([("block", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("doc_ids", "text_keys", "sizes", "prints")), ("bucket", pa.int32()),
-                        ("keys", pa.binary()), ("counts", pa.binary()), ("elsewhere", pa.binary()),
+                        ("keys", pa.binary()), ("texts", pa.binary()), ("counts", pa.binary()), ("elsewhere", pa.binary()),
                         ("sure", pa.list_(pa.struct([("row", pa.int64()), ("keys", pa.list_(pa.int64()))])))])
 
     def record(**values) -> pa.RecordBatch:
@@ -113,11 +114,11 @@ def shared_in_bucket(group: pa.Table) -> pa.Table:
     keys = keys[counts > 1]
     bucket = group.column("bucket")[0].as_py()
     texts, lists = [], []
-    for own, counts, block in zip(parts, group.column("counts").to_pylist(), group.column("block").to_pylist()):
-        counts = np.frombuffer(counts, np.uint32)
+    for own, gaps, counts, block in zip(parts, *(group.column(c).to_pylist() for c in ("texts", "counts", "block"))):
+        holders, counts = np.frombuffer(gaps, np.uint32).cumsum(dtype=np.int64), np.frombuffer(counts, np.uint32)
         place = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
         held = keys[place] == own if len(keys) else np.zeros(len(own), bool)
-        texts.append((block << 24) + np.repeat(np.arange(len(counts)), counts)[held])
+        texts.append((block << 24) + np.repeat(holders, counts)[held])
         lists.append(own[held].astype(np.int64) + (bucket << 32))
     return pa.table({"row": pa.array(np.concatenate(texts), pa.int64()), "key": pa.array(np.concatenate(lists))})
 
@@ -205,7 +206,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, length: int = 5,
     classes = texts.where("n > 0").groupBy("print", "n").agg(F.min("row").alias("row"))
 
     sure = packed.select(F.explode("sure").alias("s")).select("s.row", F.explode("s.keys").alias("key"))
-    found = packed.where(F.col("bucket").isNotNull()).select("bucket", "block", "keys", "counts", "elsewhere").groupBy("bucket").applyInArrow(shared_in_bucket, "row long, key long")
+    found = packed.where(F.col("bucket").isNotNull()).select("bucket", "block", "keys", "texts", "counts", "elsewhere").groupBy("bucket").applyInArrow(shared_in_bucket, "row long, key long")
     shared = sure.unionByName(found).groupBy("row").agg(F.collect_list("key").alias("keys"))
     shared = shared.join(classes.select("row", "n"), "row").where(F.size("keys") * 100 >= F.col("n") * percent)
     members = groups_of_sets(spark, materialise(spark, shared, "shared-shingles"), percent)

@@ -30,13 +30,20 @@ from moneyflow.operators.graph.components import star_forest
 EDGES = "a long, b long"
 
 
+def margin(x: np.ndarray, spill: float) -> float:
+    """How far from a split unit vectors go to both sides. Along a random direction they, and the gaps between similar ones,
+    spread by 1 / sqrt(length), so at any length as many go to both sides and as few links are cut."""
+    return spill / np.sqrt(x.shape[1])
+
+
 def split(x: np.ndarray, rng: np.random.Generator, spill: float) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
-    """A random direction, its median, and the rows on either side; rows within ``spill`` of the median are on both."""
+    """A random direction, its median, and the rows on either side; rows near the median are on both (see ``margin``)."""
     direction = rng.standard_normal(x.shape[1])
     direction /= np.linalg.norm(direction)
     along = x @ direction
     at = float(np.median(along))
-    return direction, at, np.flatnonzero(along <= at + spill), np.flatnonzero(along > at - spill)
+    near = margin(x, spill)
+    return direction, at, np.flatnonzero(along <= at + near), np.flatnonzero(along > at - near)
 
 
 def dividing(x: np.ndarray, rng: np.random.Generator, spill: float, most: float) -> tuple[np.ndarray, float, np.ndarray, np.ndarray] | None:
@@ -107,7 +114,7 @@ def route(x: np.ndarray, top: TopSplits | None, spill: float) -> tuple[np.ndarra
         ended.append((rows[last], node[last]))
         rows, node = rows[~last], node[~last]
         along = np.einsum("ij,ij->i", x[rows], top.directions[node]) - top.at[node]
-        left, right = along <= spill, along > -spill
+        left, right = along <= margin(x, spill), along > -margin(x, spill)
         rows, node = np.concatenate([rows[left], rows[right]]), np.concatenate([top.below[node[left], 0], top.below[node[right], 1]])
     return tuple(np.concatenate(each) for each in zip(*ended)) if ended else (rows, node)
 
@@ -209,12 +216,12 @@ def count_links(members: DataFrame, threshold: float, cell_rows: int, cells: int
 
 
 def near_duplicates(spark: SparkSession, embeddings: DataFrame, threshold: float = 0.93, trees: int = 8, leaf_size: int = 400,
-                    group_rows: int = 50_000, sample_rows: int = 20_000, spill: float = 0.03) -> DataFrame:
+                    group_rows: int = 50_000, sample_rows: int = 20_000, spill: float = 0.24) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``threshold``; one row for each input row.
 
     Returns vec_id, n_links (other rows linked directly), component_id (smallest vec_id reachable by links) and
-    kept (vec_id = component_id). ``spill`` is how far from a split, in cosine distance along its direction,
-    vectors go to both sides. ``sample_rows`` bounds the sample that the first splits are fitted on, needed only
+    kept (vec_id = component_id). ``spill`` is how far from a split vectors go to both sides, in standard
+    deviations of random vectors along its direction. ``sample_rows`` bounds the sample that the first splits are fitted on, needed only
     when a label has over ``group_rows`` vectors.
 
     Rows with a null label, or a vector that is null, empty, zero or has null or non-finite components, link with

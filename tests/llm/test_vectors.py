@@ -1,6 +1,7 @@
 """Vector operators against brute force, with vectors that can't be compared, ties and repeats."""
 
 import numpy as np
+import pytest
 
 from moneyflow.llm import nearest, top_scores, vector_dedup
 
@@ -77,3 +78,15 @@ def test_top_scores(spark):
 def test_components_in_steps(spark):
     rows = spark.createDataFrame([(1, [0.5, -0.001]), (2, [float("nan"), 1.0]), (3, None)], "vec_id long, embedding array<float>")
     assert {r.vec_id: r.vector for r in top_scores.in_steps(rows, 256).collect()} == {1: [128, -1], 2: None, 3: None}
+
+
+@pytest.mark.parametrize("length", [64, 768, 1536])
+def test_near_duplicates_of_long_vectors(spark, length):
+    x = RNG.standard_normal((1200, length))
+    x = np.concatenate([x, x[:300] + 0.25 * RNG.standard_normal((300, length)), x[:300] + 0.25 * RNG.standard_normal((300, length))])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    top = vector_dedup.top_splits(unit, 300, np.random.default_rng(1), spill=0.24)
+    assert (top.below[:3] > 0).all()  # split, and both halves again
+    linked = unit @ unit.T >= 0.93
+    rows = vector_dedup.near_duplicates(spark, table(spark, x.tolist()), leaf_size=150, group_rows=600).toPandas().set_index("vec_id").sort_index()
+    assert (rows.n_links <= linked.sum(1) - 1).all() and rows.n_links.sum() >= 0.98 * (linked.sum() - len(x)) > 0
