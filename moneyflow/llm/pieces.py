@@ -10,6 +10,7 @@ gives, and only one edge fulfils it. Characters without a piece become bytes.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -42,13 +43,17 @@ class PieceVocabulary(PieceEncoder):
         self.widths = np.array([len(s) for s in self.spelling])
         padded = [(s + bytes(16))[:16] for s in self.spelling]
         self.heads = np.frombuffer(b"".join(padded), ">u8").reshape(n, 2).astype(np.uint64)
-        # line ends and tabs that stand within a piece: texts with one aren't cut
+        # line ends and tabs that stand within a piece: texts aren't cut before them, but before other white space
         inner = sorted({c for s in self.score for c in s[1:] if 9 <= c <= 13})
         self.apart = "[" + "".join(f"\\x{c:02x}" for c in inner) + "]" if inner else None
+        self.cut = re.compile(r"(?<=[^\t-\r ])(?=[" + "".join(f"\\x{c:02x}" for c in (*range(9, 14), 32) if c not in inner) + "])")
         self.separate: dict[int, bool] = {}  # whether two pieces, as one number, stay as they are when they meet
         self.type, self.width, self.remembered = np.dtype("<u4"), 4, remembered
         self._forget()
 
+    def _sections(self, text: str) -> list[str]:
+        return self.cut.split(text)
+
     def merged(self, text: bytes) -> list[bytes]:
         """Apply the model's merges to a few characters: best score first, leftmost of equals."""
         parts = [c.encode() for c in text.decode()]

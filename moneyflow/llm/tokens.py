@@ -26,7 +26,7 @@ class PieceEncoder:
     like special tokens are ordinary text.
     """
 
-    apart: str | None = UNUSUAL_SPACE  # texts with a match are encoded in one go
+    apart: str | None = UNUSUAL_SPACE  # texts with a match are cut into ``_sections`` only
 
     def __init__(self, path: str, remembered: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -54,6 +54,10 @@ class PieceEncoder:
         order = np.argsort(keys)
         self.keys, self.starts, self.lengths = keys[order], starts[order], lengths[order]
 
+    def _sections(self, text: str) -> list[str]:
+        """The parts in which a text with a match of ``apart`` may be encoded."""
+        return [text]
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, ``width`` bytes each; a null text counts as empty."""
         unusual = pc.fill_null(pc.match_substring_regex(texts, self.apart), False) if self.apart else pa.array(np.zeros(len(texts), bool))
@@ -88,7 +92,7 @@ class PieceEncoder:
         bounds = np.concatenate([[0], total])[np.searchsorted(owner, np.arange(len(texts) + 1))] * self.width
         out = [raw[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         for i in np.flatnonzero(np.asarray(unusual)):
-            out[i] = self._raw([texts[int(i)].as_py()])[0].tobytes()
+            out[i] = self._raw(self._sections(texts[int(i)].as_py()))[0].tobytes()
         return out
 
 
