@@ -1,7 +1,7 @@
-"""Time helpers: exact integer clocks and day buckets.
+"""Time helpers: exact integer clocks, day buckets and slots.
 
 Ordering and window frames use microseconds since the epoch (a LONG), so bounds such as "within 24 hours,
-both ends inclusive" are exact. Day buckets (UTC) split a busy account's history into independent pieces,
+both ends inclusive" are exact. Slots of five minutes split a busy account's history into independent pieces,
 which is how the sequence operators stay balanced when one account carries a large share of all rows.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
+MICROS_PER_SLOT = 300 * MICROS_PER_SECOND
 
 
 def micros(c: Column | str) -> Column:
@@ -25,6 +26,11 @@ def day_bucket(c: Column | str) -> Column:
     return F.floor(micros(c) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
+def slot(us: Column | str) -> Column:
+    """Index of the five-minute slot (since the epoch) that holds a time in microseconds, as a LONG."""
+    return F.floor((F.col(us) if isinstance(us, str) else us) / F.lit(MICROS_PER_SLOT)).cast("long")
+
+
 def hours_between(later: Column | str, earlier: Column | str) -> Column:
     """Exact difference of two timestamps in (fractional) hours."""
     return (micros(later) - micros(earlier)) / F.lit(float(MICROS_PER_HOUR))

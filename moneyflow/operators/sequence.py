@@ -1,10 +1,10 @@
 """Per-account event-sequence operators: gaps, running balance, dormancy, spikes, recent events, decayed memory.
 
 Ordering one account's whole history in a single window partition breaks down when one account carries a large
-share of all payments. The helpers here split every account's history into UTC-day buckets: windows run per
-(account, day), and what one day needs from earlier days (the previous event, a running total, a decayed state)
-is carried by a per-(account, day) summary table whose size is bounded by the number of active days, not by the
-number of events.
+share of all payments. The helpers here split every account's history into five-minute slots: windows run per
+account and slot, and what one slot needs from earlier ones (the previous event, a running total, a decayed state)
+is carried by a table with one row for each account and active slot. Its size is bounded by time, not by the number
+of events.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from moneyflow.functions import time as tm
 from moneyflow.operators.transfers import account_events
 
 TAU_MICROS = tm.MICROS_PER_DAY
+# Slots are grouped into eras of 256 days, over which exp(days) stays within a double's range.
+SLOTS_PER_ERA = 256 * tm.MICROS_PER_DAY // tm.MICROS_PER_SLOT
 
 
 def distinct_events(valid: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def distinct_events(valid: DataFrame) -> DataFrame:
     return ev.dropDuplicates(["account_id", "txn_id"])
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], payload: list[str], bucket: str = "day_idx") -> DataFrame:
+def with_previous(df: DataFrame, key: str, order: list[str], payload: list[str], bucket: str = "slot") -> DataFrame:
     """Add ``prev_<c>`` for each payload column: the value on the previous row of the same ``key`` in
     ``order`` (ascending, non-null order columns).
 
@@ -45,22 +47,22 @@ def with_previous(df: DataFrame, key: str, order: list[str], payload: list[str],
     return out.drop("_rn", "_carry")
 
 
-def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str, bucket: str = "day_idx") -> DataFrame:
+def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str, bucket: str = "slot") -> DataFrame:
     """Add ``out`` = cumulative sum of ``value`` per key in ``order`` (rows up to and including the current one)."""
     w = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.withColumn("_loc", F.sum(value).over(w))
-    days = (df.groupBy(key, bucket).agg(F.sum(value).alias("_tot"))
-            .withColumn("_before", F.coalesce(
-                F.sum("_tot").over(Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0.0)))
-            .select(key, bucket, "_before"))
-    return local.join(days, [key, bucket], "left").withColumn(out, F.col("_before") + F.col("_loc")).drop("_loc", "_before")
+    slots = (df.groupBy(key, bucket).agg(F.sum(value).alias("_tot"))
+             .withColumn("_before", F.coalesce(
+                 F.sum("_tot").over(Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)),
+                 F.lit(0.0)))
+             .select(key, bucket, "_before"))
+    return local.join(slots, [key, bucket], "left").withColumn(out, F.col("_before") + F.col("_loc")).drop("_loc", "_before")
 
 
 def interarrival_stats(valid: DataFrame) -> DataFrame:
     """Gaps (hours) between consecutive events of each account: count, mean, sample std, minimum."""
-    ev = distinct_events(valid).select("account_id", "txn_id", tm.micros("txn_ts").alias("t_us"),
-                                       tm.day_bucket("txn_ts").alias("day_idx"))
+    ev = (distinct_events(valid).select("account_id", "txn_id", tm.micros("txn_ts").alias("t_us"))
+          .withColumn("slot", tm.slot("t_us")))
     prev = with_previous(ev, "account_id", ["t_us", "txn_id"], ["t_us"])
     gaps = prev.where(F.col("prev_t_us").isNotNull()).select(
         "account_id", ((F.col("t_us") - F.col("prev_t_us")) / F.lit(float(tm.MICROS_PER_HOUR))).alias("gap"))
@@ -76,7 +78,7 @@ def retained_balance(valid: DataFrame) -> DataFrame:
                .agg(F.sum(F.col("amount") * F.col("direction")).alias("flow"),
                     F.sum(F.when(F.col("direction") == 1, F.col("amount")).otherwise(0.0)).alias("inflow"),
                     F.first("txn_ts").alias("txn_ts"))
-               .withColumn("t_us", tm.micros("txn_ts")).withColumn("day_idx", tm.day_bucket("txn_ts")))
+               .withColumn("t_us", tm.micros("txn_ts")).withColumn("slot", tm.slot("t_us")))
     run = running_sum(per_txn, "account_id", ["t_us", "txn_id"], "flow", "balance")
     agg = run.groupBy("account_id").agg(F.sum("inflow").alias("total_in"), F.sum("flow").alias("net_flow"),
                                         F.max("balance").alias("peak"))
@@ -89,20 +91,26 @@ def dormant_activation(valid: DataFrame, gap_days: int = 60, burst: int = 5, wit
     """Events that follow more than ``gap_days`` of silence and start at least ``burst`` events within
     ``within_days`` (the waking event included).
 
-    Wake candidates are few; each is copied to the day buckets its forward window touches and counted against
-    the events of those (account, day) buckets only.
+    Wake candidates are few. Each is copied to the slots that its window touches. The events of the window's last slot
+    are compared one by one, those of the others are counted from the slots' totals.
     """
-    ev = distinct_events(valid).select("account_id", "txn_id", "txn_ts", tm.micros("txn_ts").alias("t_us"),
-                                       tm.day_bucket("txn_ts").alias("day_idx"))
+    ev = (distinct_events(valid).select("account_id", "txn_id", "txn_ts", tm.micros("txn_ts").alias("t_us"))
+          .withColumn("slot", tm.slot("t_us")))
     prev = with_previous(ev, "account_id", ["t_us", "txn_id"], ["t_us"])
     gap_us = F.col("t_us") - F.col("prev_t_us")
     wake = (prev.where(F.col("prev_t_us").isNotNull() & (gap_us > F.lit(gap_days * tm.MICROS_PER_DAY)))
-            .select("account_id", "txn_id", F.col("txn_ts").alias("wake_ts"), F.col("t_us").alias("w_us"),
-                    (gap_us / F.lit(float(tm.MICROS_PER_DAY))).alias("gap_days"),
-                    F.explode(F.sequence(F.col("day_idx"), F.col("day_idx") + within_days)).alias("day_idx")))
-    hits = (wake.join(ev.select("account_id", "day_idx", "t_us"), ["account_id", "day_idx"])
-            .where((F.col("t_us") >= F.col("w_us")) & (F.col("t_us") <= F.col("w_us") + within_days * tm.MICROS_PER_DAY))
-            .groupBy("account_id", "txn_id", "wake_ts", "gap_days").agg(F.count(F.lit(1)).alias("burst_events")))
+            .select("account_id", "txn_id", F.col("txn_ts").alias("wake_ts"), F.col("t_us").alias("w_us"), "slot",
+                    (F.col("t_us") + within_days * tm.MICROS_PER_DAY).alias("end_us"),
+                    (gap_us / F.lit(float(tm.MICROS_PER_DAY))).alias("gap_days")))
+    key = ["account_id", "txn_id", "wake_ts", "gap_days"]
+    last = tm.slot("end_us")
+    # nothing precedes the waking event in its slot, so that slot counts as a whole
+    counts = ev.groupBy("account_id", "slot").agg(F.count(F.lit(1)).alias("n"))
+    whole = (wake.withColumn("slot", F.explode(F.sequence(F.col("slot"), last - 1)))
+             .join(counts, ["account_id", "slot"]).select(*key, "n"))
+    rest = (wake.withColumn("slot", last).join(ev.select("account_id", "slot", "t_us"), ["account_id", "slot"])
+            .where(F.col("t_us") <= F.col("end_us")).select(*key, F.lit(1).alias("n")))
+    hits = whole.unionByName(rest).groupBy(*key).agg(F.sum("n").alias("burst_events"))
     return hits.where(F.col("burst_events") >= burst).select("account_id", "wake_ts", "gap_days", "burst_events")
 
 
@@ -148,49 +156,46 @@ def temporal_memory(valid: DataFrame) -> DataFrame:
 
     Events: sent = 'out', received = 'in' (a self-transfer is both, 'in' first), ordered by txn_ts, txn_id. At
     each event both states decay by exp(-dt / 1 day), then the event's side adds ln(1 + amount). In closed form
-    S(t_k) = sum over earlier-or-equal events j of ln(1 + a_j) * exp(-(t_k - t_j) / day). Within a day bucket
-    this is a running window sum with factors exp((t_j - day_start) / day) in [1, e); the state carried into a
-    day from earlier days is a short recurrence over the account's active days, folded with ``aggregate``.
+    S(t_k) = sum over earlier-or-equal events j of ln(1 + a_j) * exp(-(t_k - t_j) / day). Within a slot this is a
+    running sum with times counted from the slot's start. What earlier slots carry into it is a running sum over the
+    slots' totals, with times counted from the start of an era; each total also enters the next era. Anything older
+    has decayed to less than exp(-256) and is left out.
     """
     ev = account_events(valid).select(
         "account_id", "txn_id", "txn_ts",
         F.when(F.col("direction") == 1, F.lit("in")).otherwise(F.lit("out")).alias("direction"),
         F.when(F.col("direction") == 1, F.lit(0)).otherwise(F.lit(1)).alias("side_order"),
-        F.log1p("amount").alias("lv"), tm.micros("txn_ts").alias("t_us"), tm.day_bucket("txn_ts").alias("day_idx"))
-    ev = ev.withColumn("off", (F.col("t_us") - F.col("day_idx") * F.lit(tm.MICROS_PER_DAY)) / F.lit(float(TAU_MICROS)))
-    ev = ev.withColumn("g", F.col("lv") * F.exp(F.col("off")))
+        F.log1p("amount").alias("lv"), tm.micros("txn_ts").alias("t_us")).withColumn("slot", tm.slot("t_us"))
+    ev = ev.withColumn("off", (F.col("t_us") - F.col("slot") * F.lit(tm.MICROS_PER_SLOT)) / F.lit(float(TAU_MICROS)))
+    g = F.col("lv") * F.exp("off")
+    ev = (ev.withColumn("g_in", F.when(F.col("direction") == "in", g).otherwise(0.0))
+          .withColumn("g_out", F.when(F.col("direction") == "out", g).otherwise(0.0)))
     order = ["t_us", "txn_id", "side_order"]
-    w = Window.partitionBy("account_id", "day_idx").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_in = F.col("direction") == "in"
-    local = (ev.withColumn("a_in", F.sum(F.when(is_in, F.col("g")).otherwise(0.0)).over(w))
-               .withColumn("a_out", F.sum(F.when(~is_in, F.col("g")).otherwise(0.0)).over(w)))
-    days = ev.groupBy("account_id", "day_idx").agg(
-        F.sum(F.when(is_in, F.col("g")).otherwise(0.0)).alias("e_in"),
-        F.sum(F.when(~is_in, F.col("g")).otherwise(0.0)).alias("e_out"))
-    # carried state at each active day's start: C(d_k) = exp(-(d_k - d_{k-1})) * (C(d_{k-1}) + E(d_{k-1}))
-    folded = days.groupBy("account_id").agg(
-        F.array_sort(F.collect_list(F.struct("day_idx", "e_in", "e_out"))).alias("ds"))
-    init = F.struct(F.lit(None).cast("long").alias("d"), F.lit(0.0).alias("ci"), F.lit(0.0).alias("co"),
-                    F.lit(0.0).alias("ei"), F.lit(0.0).alias("eo"),
-                    F.array().cast("array<struct<day_idx:bigint,c_in:double,c_out:double>>").alias("acc"))
-
-    def step(acc, x):
-        decay = F.when(acc["d"].isNull(), F.lit(0.0)).otherwise(F.exp(-(x["day_idx"] - acc["d"]).cast("double")))
-        ci = decay * (acc["ci"] + acc["ei"])
-        co = decay * (acc["co"] + acc["eo"])
-        return F.struct(x["day_idx"].alias("d"), ci.alias("ci"), co.alias("co"), x["e_in"].alias("ei"),
-                        x["e_out"].alias("eo"),
-                        F.concat(acc["acc"], F.array(F.struct(x["day_idx"].alias("day_idx"), ci.alias("c_in"),
-                                                              co.alias("c_out")))).alias("acc"))
-
-    carried = (folded.select("account_id", F.explode(F.aggregate("ds", init, step)["acc"]).alias("c"))
-               .select("account_id", "c.day_idx", "c.c_in", "c.c_out"))
-    prev = with_previous(local, "account_id", order, ["t_us"])
-    res = prev.join(carried, ["account_id", "day_idx"], "left")
+    w = Window.partitionBy("account_id", "slot").orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (ev.withColumn("a_in", F.sum("g_in").over(running)).withColumn("a_out", F.sum("g_out").over(running))
+             .withColumn("prev_us", F.lag("t_us").over(w)))
+
+    era = F.floor(F.col("slot") / SLOTS_PER_ERA)
+    slot_days = tm.MICROS_PER_SLOT / TAU_MICROS
+    totals = (ev.groupBy("account_id", "slot")
+              .agg(F.sum("g_in").alias("e_in"), F.sum("g_out").alias("e_out"), F.max("t_us").alias("last_us"))
+              .withColumn("last_before", F.lag("last_us").over(Window.partitionBy("account_id").orderBy("slot")))
+              .withColumn("era", F.explode(F.array(era, era + 1)))
+              .withColumn("age", (F.col("slot") - F.col("era") * SLOTS_PER_ERA) * slot_days))
+    before = (Window.partitionBy("account_id", "era").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
+
+    def carried(total: str) -> F.Column:
+        return F.coalesce(F.sum(F.col(total) * F.exp("age")).over(before), F.lit(0.0)) * F.exp(-F.col("age"))
+
+    earlier = (totals.withColumn("c_in", carried("e_in")).withColumn("c_out", carried("e_out"))
+               .where(F.col("era") == era).select("account_id", "slot", "last_before", "c_in", "c_out"))
+    res = local.join(earlier, ["account_id", "slot"])
     fade = F.exp(-F.col("off"))
+    prev_us = F.coalesce("prev_us", "last_before")
     return res.select(
         "txn_id", "account_id", "direction",
-        F.coalesce((F.col("t_us") - F.col("prev_t_us")) / F.lit(float(tm.MICROS_PER_HOUR)), F.lit(0.0)).alias("gap_hours"),
+        F.coalesce((F.col("t_us") - prev_us) / F.lit(float(tm.MICROS_PER_HOUR)), F.lit(0.0)).alias("gap_hours"),
         (fade * (F.col("c_in") + F.col("a_in"))).alias("s_in"),
         (fade * (F.col("c_out") + F.col("a_out"))).alias("s_out"),
         "txn_ts", "t_us")

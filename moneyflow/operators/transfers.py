@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneyflow.functions import time as tm
-
 FLOW_COLUMNS = ("from_account", "to_account", "amount", "txn_ts")
 
 
@@ -85,7 +83,3 @@ def with_anchor(df: DataFrame, anchor: DataFrame) -> DataFrame:
 def listed_ids(watchlist: DataFrame) -> DataFrame:
     """Distinct listed account ids (an account may be listed several times)."""
     return watchlist.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-
-
-def with_day(df: DataFrame, ts: str = "txn_ts") -> DataFrame:
-    return df.withColumn("day_idx", tm.day_bucket(ts)).withColumn("t_us", tm.micros(ts))

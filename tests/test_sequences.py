@@ -1,5 +1,10 @@
+import datetime
+import math
+
 import pytest
 
+from moneyflow.operators.passthrough import next_out_hold_time, two_hop_ratio
+from moneyflow.operators.sequence import temporal_memory
 from moneyflow.plans import sequences as sq
 from tests.oracle import check_query
 
@@ -24,3 +29,25 @@ CASES = [
 def test_sequence_jobs_match_sql(spark, sf_small, odd_dir, name, job, sql, key):
     for data_dir in (sf_small, odd_dir):
         check_query(job(spark, data_dir), sql, data_dir, key)
+
+
+def test_busy_slots_and_long_histories(spark):
+    # made-up payments of account 1: many within minutes, some years apart, some exactly a day apart
+    start = datetime.datetime(2025, 5, 15, 23, 58)
+    offsets = [0, 1, 1, 60, 119, 121, 299, 300, 86400, 86401, 86519, 90000, 40 * 86400, 400 * 86400, 400 * 86400 + 5, 900 * 86400]
+    rows = [(i, 2 if i % 3 else 1, 1 if i % 3 else 2, 100.0 + i, start + datetime.timedelta(seconds=s))
+            for i, s in enumerate(offsets)]
+    valid = spark.createDataFrame(rows, "txn_id long, from_account long, to_account long, amount double, txn_ts timestamp").cache()
+    ins = [(s, 100.0 + i) for i, s in enumerate(offsets) if i % 3]
+    outs = [(s, 100.0 + i) for i, s in enumerate(offsets) if not i % 3]
+
+    passed = two_hop_ratio(valid).where("account_id = 1").first()
+    assert passed["pass_amount"] == pytest.approx(sum(a for t, a in outs for s, _ in ins if s <= t <= s + 86400))
+    holds = [min(t for t, _ in outs if t > s) - s for s, _ in ins if any(t > s for t, _ in outs)]
+    hold = next_out_hold_time(valid).where("account_id = 1").first()
+    assert (hold["hold_count"], hold["max_hold_hours"]) == (len(holds), round(max(holds) / 3600, 2))
+    memory = {r["txn_id"]: r for r in temporal_memory(valid).where("account_id = 1").collect()}
+    for i, t in enumerate(offsets):
+        s_in = sum(math.log1p(100.0 + j) * math.exp((offsets[j] - t) / 86400) for j in range(i + 1) if j % 3)
+        assert memory[i]["s_in"] == pytest.approx(s_in, rel=1e-9, abs=1e-100)
+        assert memory[i]["gap_hours"] == pytest.approx((t - offsets[i - 1]) / 3600 if i else 0)
