@@ -59,6 +59,24 @@ def running_sum(df: DataFrame, key: str, order: list[str], value: str, out: str,
     return local.join(slots, [key, bucket], "left").withColumn(out, F.col("_before") + F.col("_loc")).drop("_loc", "_before")
 
 
+def over_earlier(df: DataFrame, key: str, values: dict[str, str], how=F.sum) -> DataFrame:
+    """Add, for each ``column: out`` of ``values``, ``out`` = ``how`` (``F.sum`` or ``F.max``) of the column over the rows of
+    the same ``key`` with a strictly smaller ``t_us``; null if there is no value."""
+    w = Window.partitionBy(key, "slot")
+    within = w.orderBy("t_us").rangeBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("slot", tm.slot("t_us"))
+    local = df.withColumns({f"_{out}": how(c).over(within) for c, out in values.items()})
+    slots = (df.groupBy(key, "slot").agg(*(how(c).alias(c) for c in values))
+             .select(key, "slot", *(how(c).over(before).alias(f"_before_{out}") for c, out in values.items())))
+
+    def both(a: F.Column, b: F.Column) -> F.Column:
+        return F.coalesce(a + b, a, b) if how is F.sum else F.greatest(a, b)
+
+    joined = local.join(slots, [key, "slot"])
+    return joined.select(*df.drop("slot").columns, *(both(F.col(f"_{out}"), F.col(f"_before_{out}")).alias(out) for out in values.values()))
+
+
 def interarrival_stats(valid: DataFrame) -> DataFrame:
     """Gaps (hours) between consecutive events of each account: count, mean, sample std, minimum."""
     ev = (distinct_events(valid).select("account_id", "txn_id", tm.micros("txn_ts").alias("t_us"))
