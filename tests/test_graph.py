@@ -145,3 +145,12 @@ def test_sketches_merge_to_the_whole(spark, sf_small):
     assert len(rows) == whole.count()
     assert ((rows["m"] - rows["x"]).abs() <= 0.05 * rows["x"].clip(lower=1) + 1).all()
     assert ((rows["m"] - rows["w"]).abs() <= 0.02 * rows["w"].clip(lower=1) + 1).all()
+
+
+def test_accounts_with_half_their_counterparties_in_common(spark):
+    # made-up payments: all 1500 accounts share ten counterparties and have ten of their own; only two are alike
+    own = spark.range(1500).selectExpr("id AS u", "explode(sequence(0, 9)) AS i").selectExpr("u", "1000000 + 10 * greatest(u, 1L) + i AS v")
+    shared = spark.range(1500).selectExpr("id AS u", "explode(sequence(5000000L, 5000009L)) AS v")
+    own = own.select("u", "v")
+    found = neighbourhood.neighbour_jaccard(build.both_ways(own.unionByName(shared), "u", "v")).where("account_a < 1000000")
+    assert [tuple(row) for row in found.collect()] == [(0, 1, 20, 1.0)]
