@@ -147,6 +147,16 @@ def test_sketches_merge_to_the_whole(spark, sf_small):
     assert ((rows["m"] - rows["w"]).abs() <= 0.02 * rows["w"].clip(lower=1) + 1).all()
 
 
+def test_two_hop_reach_through_a_busy_account(spark):
+    # made-up payments: 40,000 accounts pay account 0, which pays 40,000 others and the first payer
+    paid = spark.range(1, 40_001).selectExpr("id AS src", "0L AS dst")
+    pays = spark.range(100_001, 140_001).selectExpr("0L AS src", "id AS dst")
+    more = spark.createDataFrame([(0, 1), (1, 2), (2, 3), (2, 100_001), (100_001, 7)], "src long, dst long")
+    reach = neighbourhood.two_hop_reach(paid.unionByName(pays).unionByName(more), busiest=1)
+    found = {row.id: row.two_hop_reach for row in reach.where("id < 4 OR id > 100000").collect()}
+    assert found == {0: 2, 1: 40_002, 2: 40_003, 3: 40_001, 100_001: 1}
+
+
 def test_accounts_with_half_their_counterparties_in_common(spark):
     # made-up payments: all 1500 accounts share ten counterparties and have ten of their own; only two are alike
     own = spark.range(1500).selectExpr("id AS u", "explode(sequence(0, 9)) AS i").selectExpr("u", "1000000 + 10 * greatest(u, 1L) + i AS v")
