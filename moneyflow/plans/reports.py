@@ -8,7 +8,7 @@ from moneyflow.operators import passthrough, reports
 from moneyflow.operators.transfers import valid_transfers
 from moneyflow.plans.common import VALID_SQL, tables
 from moneyflow.session import output_path
-from moneyflow.sources.sinks import write_overwrite
+from moneyflow.sources.sinks import publish
 
 
 def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +178,7 @@ def transaction_edges(spark: SparkSession, data_dir: str, out_path: str | None =
     edges = reports.transaction_edges(valid_transfers(t.transfers, ["from_account", "to_account", "amount",
                                                                     "txn_ts", "channel"]))
     path = out_path or output_path(spark, "transaction_edges")
-    write_overwrite(edges, path)
-    return spark.read.parquet(path)
+    return publish(edges, path)
 
 
 TRANSACTION_EDGES_SQL = f"""
@@ -255,8 +254,7 @@ def feedback_labels(spark: SparkSession, data_dir: str, as_of: str | None = None
     t = tables(spark, data_dir)
     labels = reports.feedback_labels(t.verdicts, t.watchlist, as_of)
     path = out_path or output_path(spark, "feedback_labels")
-    write_overwrite(labels, path)
-    return spark.read.parquet(path)
+    return publish(labels, path)
 
 
 FEEDBACK_LABELS_SQL = """
