@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moneyflow.operators.graph.build import transfer_edges
+from moneyflow.operators.graph.build import cut_lineage, transfer_edges
 from moneyflow.operators.graph.neighbourhood import two_hop_reach
 from moneyflow.operators.transfers import account_events
 
@@ -22,7 +22,7 @@ SCHEMA = ", ".join(["account_id long", *(f"{c} {'double' if c.endswith('amt') el
 def local_features(valid: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """Local features of every account with events, or of the accounts in ``only`` (column account_id)."""
     ev = account_events(valid)
-    edges = transfer_edges(valid)
+    edges = cut_lineage(valid.sparkSession, transfer_edges(valid))  # read several times
     if only is not None:
         ids = only.select("account_id").distinct()
         ev = ev.join(ids, "account_id", "left_semi")
