@@ -4,7 +4,7 @@ import math
 import pytest
 
 from moneyflow.operators.passthrough import next_out_hold_time, two_hop_ratio
-from moneyflow.operators.sequence import temporal_memory
+from moneyflow.operators.sequence import interarrival_stats, temporal_memory
 from moneyflow.plans import sequences as sq
 from tests.oracle import check_query
 
@@ -51,3 +51,23 @@ def test_busy_slots_and_long_histories(spark):
         s_in = sum(math.log1p(100.0 + j) * math.exp((offsets[j] - t) / 86400) for j in range(i + 1) if j % 3)
         assert memory[i]["s_in"] == pytest.approx(s_in, rel=1e-9, abs=1e-100)
         assert memory[i]["gap_hours"] == pytest.approx((t - offsets[i - 1]) / 3600 if i else 0)
+
+
+def _joins(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Join")
+
+
+def _few_payments(spark):
+    # made-up payments: two in one slot, one to itself, a withdrawal, and one a day later
+    start = datetime.datetime(2025, 5, 15, 12, 1)
+    rows = [(1, 1, 2, 10.0, 0), (2, 2, 1, 30.0, 60), (3, 1, 1, 5.0, 60), (4, 1, None, 25.0, 600), (5, 2, 1, 1.0, 86400)]
+    return spark.createDataFrame([(i, a, b, x, start + datetime.timedelta(seconds=s)) for i, a, b, x, s in rows],
+                                 "txn_id long, from_account long, to_account long, amount double, txn_ts timestamp")
+
+
+def test_gaps_need_no_join(spark):
+    gaps = interarrival_stats(_few_payments(spark))
+    assert _joins(gaps) == 0
+    one = gaps.where("account_id = 1").first()
+    assert (one["n_gaps"], one["min_gap_hours"]) == (4, 0.0)
+    assert one["mean_gap_hours"] == pytest.approx(6.0)
