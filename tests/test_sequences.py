@@ -4,7 +4,7 @@ import math
 import pytest
 
 from moneyflow.operators.passthrough import next_out_hold_time, two_hop_ratio
-from moneyflow.operators.sequence import interarrival_stats, temporal_memory
+from moneyflow.operators.sequence import interarrival_stats, retained_balance, temporal_memory
 from moneyflow.plans import sequences as sq
 from tests.oracle import check_query
 
@@ -71,3 +71,10 @@ def test_gaps_need_no_join(spark):
     one = gaps.where("account_id = 1").first()
     assert (one["n_gaps"], one["min_gap_hours"]) == (4, 0.0)
     assert one["mean_gap_hours"] == pytest.approx(6.0)
+
+
+def test_balances_need_no_join(spark):
+    balances = retained_balance(_few_payments(spark))
+    assert _joins(balances) == 0
+    one = balances.where("account_id = 1").first()
+    assert (one["total_in"], one["net_flow"], one["peak_balance"]) == pytest.approx((36.0, -4.0, 20.0))
