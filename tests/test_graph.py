@@ -164,3 +164,22 @@ def test_accounts_with_half_their_counterparties_in_common(spark):
     own = own.select("u", "v")
     found = neighbourhood.neighbour_jaccard(build.both_ways(own.unionByName(shared), "u", "v")).where("account_a < 1000000")
     assert [tuple(row) for row in found.collect()] == [(0, 1, 20, 1.0)]
+
+
+def _counted(spark, rows, schema):
+    """A table, and a counter of how many of its rows Spark has computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def look(row):
+        seen.add(1)
+        return row
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(look), schema), seen
+
+
+def test_pagerank_finds_the_accounts_once(spark):
+    vertices, seen = _counted(spark, [(i,) for i in range(4)], "id long")
+    edges = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (3, 0)], "src long, dst long")
+    ranks = {r.id: r.pagerank for r in ranking.static_pagerank(spark, vertices, edges).collect()}
+    assert seen.value == 4
+    assert sum(ranks.values()) == pytest.approx(4) and min(ranks, key=ranks.get) == 3
