@@ -183,3 +183,11 @@ def test_pagerank_finds_the_accounts_once(spark):
     ranks = {r.id: r.pagerank for r in ranking.static_pagerank(spark, vertices, edges).collect()}
     assert seen.value == 4
     assert sum(ranks.values()) == pytest.approx(4) and min(ranks, key=ranks.get) == 3
+
+
+def test_label_propagation_finds_the_edges_once(spark):
+    edges, seen = _counted(spark, [(0, 1), (1, 2), (2, 0), (3, 4)], "src long, dst long")
+    vertices = spark.range(5).select("id")
+    found = {r.id: r.community_size for r in labelprop.label_propagation(spark, vertices, edges).collect()}
+    assert seen.value == 4
+    assert set(found) == set(range(5))
