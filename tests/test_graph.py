@@ -191,3 +191,14 @@ def test_label_propagation_finds_the_edges_once(spark):
     found = {r.id: r.community_size for r in labelprop.label_propagation(spark, vertices, edges).collect()}
     assert seen.value == 4
     assert set(found) == set(range(5))
+
+
+def test_core_numbers_when_few_accounts_are_looked_at(spark):
+    # two cliques of five and four, a chain between them and a tail: rounds go on along the chain
+    clique = [(a, b) for a in range(5) for b in range(a + 1, 5)] + [(a, b) for a in range(20, 24) for b in range(a + 1, 24)]
+    chain = [(4, 5), *((i, i + 1) for i in range(5, 20)), *((i, i + 1) for i in range(30, 40))]
+    pairs, seen = _counted(spark, clique + chain, "a long, b long")
+    found = {r.id: r.core_number for r in neighbourhood.core_numbers(spark, pairs).collect()}
+    assert seen.value == len(clique + chain)
+    expected = {i: 4 if i < 5 else 2 if i < 20 else 3 if i < 24 else 1 for i in [*range(24), *range(30, 41)]}
+    assert found == expected
