@@ -202,3 +202,11 @@ def test_core_numbers_when_few_accounts_are_looked_at(spark):
     assert seen.value == len(clique + chain)
     expected = {i: 4 if i < 5 else 2 if i < 20 else 3 if i < 24 else 1 for i in [*range(24), *range(30, 41)]}
     assert found == expected
+
+
+def test_core_numbers_up_to_a_limit(spark):
+    # made-up graph: five accounts that all pay each other, and a chain of accounts that ends blindly
+    full = [(a, b) for a in range(1, 6) for b in range(a + 1, 6)]
+    pairs = spark.createDataFrame(full + [(i, i + 1) for i in range(5, 12)], "a long, b long")
+    found = {r.id: r.core_number for r in neighbourhood.core_numbers(spark, pairs, most=2).collect()}
+    assert found == {**dict.fromkeys(range(1, 6), 2), **dict.fromkeys(range(6, 13), 1)}
