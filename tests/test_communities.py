@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from moneyflow.operators.graph import communities as comm
 from moneyflow.operators.graph import delta
+from moneyflow.operators.graph.build import edge_ends, keep_by
 from moneyflow.operators.ingest import canonical_transfers
 from moneyflow.operators.transfers import valid_transfers
 from moneyflow.plans import communities
@@ -40,6 +41,24 @@ def test_monte_carlo_agrees_with_power_iteration(spark, sf_tiny):
     assert abs(mc.pagerank_mc.sum() - 1) < 1e-9
 
 
+def test_walks_end_where_no_payment_leads_on(spark):
+    # made-up payments: every walk from 1 that goes on passes 2 and ends at 3
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "src long, dst long")
+    visits = {r.id: r.visits for r in comm.monte_carlo_pagerank(spark, edge_ends(edges), edges, walks_per_vertex=200, reset=0.0).collect()}
+    assert visits == {1: 200, 2: 400, 3: 600}
+
+
+def test_kept_edges_are_not_moved_by_a_join_on_two_columns(spark):
+    # made-up rows
+    kept = keep_by(spark.range(100).selectExpr("id % 7 AS at", "id AS i"), "at", "i")
+    asked = spark.range(50).selectExpr("id % 7 AS at", "id AS i", "id AS walk")
+    joined = kept.join(asked.hint("merge"), ["at", "i"])
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryRelation" in plan and "Exchange" not in plan.split("InMemoryRelation")[0]
+    assert joined.count() == 50
+    kept.unpersist()
+
+
 def test_sweep_conductance_matches_brute_force(spark):
     # made-up graph: two triangles joined by one edge
     pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (4, 5), (4, 6), (5, 6)], "a long, b long")
