@@ -1,4 +1,5 @@
 import collections
+import re
 
 import pandas as pd
 import pytest
@@ -210,3 +211,12 @@ def test_core_numbers_up_to_a_limit(spark):
     pairs = spark.createDataFrame(full + [(i, i + 1) for i in range(5, 12)], "a long, b long")
     found = {r.id: r.core_number for r in neighbourhood.core_numbers(spark, pairs, most=2).collect()}
     assert found == {**dict.fromkeys(range(1, 6), 2), **dict.fromkeys(range(6, 13), 1)}
+
+
+def test_wedges_travel_as_lists(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (3, 4), (2, 4), (4, 5)], "a long, b long")
+    found = triangles.triangles(pairs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("y1#" in k for k in keys) and not any("y2#" in k for k in keys)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3), (2, 3, 4)]
