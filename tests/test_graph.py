@@ -220,3 +220,8 @@ def test_wedges_travel_as_lists(spark):
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert any("y1#" in k for k in keys) and not any("y2#" in k for k in keys)
     assert sorted(map(tuple, found.collect())) == [(1, 2, 3), (2, 3, 4)]
+
+
+def test_components_of_repeated_pairs(spark):
+    pairs = spark.createDataFrame([(5, 3), (3, 5), (5, 3), (9, 5), (8, 7)], "a long, b long")
+    assert {tuple(r) for r in components.star_forest(spark, pairs).collect()} == {(5, 3), (9, 3), (8, 7)}
